@@ -9,8 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, league, match_stats, quality, team_season, validation
-from ..sources.tables import match_rows, team_rows
+from ..operators import (
+    approx,
+    goal_model,
+    graph,
+    landing,
+    league,
+    match_stats,
+    quality,
+    team_season,
+    validation,
+)
+from ..sources.tables import landed_lines, match_rows, team_rows
+from . import incremental
 
 
 def _clean(spark: SparkSession, tables_dir: str, season_label: str = "end",
@@ -190,3 +201,25 @@ def approx_top_home_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_matches_played_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_matches_played_quantiles(_joined(spark, tables_dir))
+
+
+# Corrections, graph and model ----------------------------------------------
+
+def corrected_team_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage one after re-sent and corrected matches collapse to their latest version."""
+    return incremental.corrected_team_season(match_rows(spark, tables_dir))
+
+
+def team_match_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of teams connected through accepted matches."""
+    return graph.team_match_components(_clean(spark, tables_dir, keep=()))
+
+
+def goal_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attacking and defending strengths per team and season."""
+    return goal_model.fit_goal_rates(_clean(spark, tables_dir, keep=()))
+
+
+def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed raw file: header, line endings and line counts by kind."""
+    return landing.landing_file_audit(landed_lines(spark, tables_dir))
