@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
+from .validation import CLEAN_MATCHES_SQL
 
 
 def team_edges(clean: DataFrame) -> DataFrame:
@@ -62,3 +63,19 @@ def team_match_components(clean: DataFrame, max_rounds: int = 64) -> DataFrame:
     comp = connected_components(team_vertices(clean), team_edges(clean), max_rounds)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select("team_id", "component", "component_size")
+
+
+# Reference SQL (DuckDB) for the components: every vertex reachable from each
+# vertex, then the smallest of them and the component's size.
+TEAM_MATCH_COMPONENTS_SQL = f"""
+WITH RECURSIVE c AS ({CLEAN_MATCHES_SQL}),
+v AS (SELECT home_team_id AS team_id FROM c UNION SELECT away_team_id FROM c),
+e AS (SELECT home_team_id AS src, away_team_id AS dst FROM c WHERE home_team_id <> away_team_id
+      UNION SELECT away_team_id, home_team_id FROM c WHERE home_team_id <> away_team_id),
+reach(team_id, other) AS (
+  SELECT team_id, team_id FROM v
+  UNION
+  SELECT r.team_id, e.dst FROM reach r JOIN e ON r.other = e.src),
+comp AS (SELECT team_id, min(other) AS component FROM reach GROUP BY team_id)
+SELECT team_id, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp
+"""

@@ -131,33 +131,48 @@ def league_team_counts(joined: DataFrame) -> DataFrame:
         F.countDistinct("season").alias("seasons"))
 
 
-# Reference SQL (DuckDB) fragment: team-seasons joined to their leagues.
-JOINED_SQL = f"""
+def joined_sql(team_season: str) -> str:
+    """Reference SQL (DuckDB) fragment: team-seasons joined to their leagues."""
+    return f"""
 SELECT t.team_id, t.season, t.matches_played, t.avg_goals_per_match, c.league
-FROM ({TEAM_SEASON_STATS_SQL}) t JOIN team_csv c ON t.team_id = c.team_id
+FROM ({team_season}) t JOIN team_csv c ON t.team_id = c.team_id
 WHERE c.league IS NOT NULL
 """
 
-# Reference SQL (DuckDB) for the flat league ranking.
-TEAM_SEASON_RANKING_SQL = f"""
+
+def ranking_sql(joined: str) -> str:
+    """Reference SQL (DuckDB) for the flat league ranking."""
+    return f"""
 SELECT league,
        CAST(row_number() OVER (PARTITION BY league ORDER BY matches_played DESC, team_id, season)
             AS INTEGER) AS rank_in_league,
        team_id, season, matches_played, avg_goals_per_match
-FROM ({JOINED_SQL}) j
+FROM ({joined}) j
 """
 
-# Reference SQL (DuckDB) for stage two.
-LEAGUE_SUMMARY_SQL = f"""
+
+def league_summary_sql(joined: str) -> str:
+    """Reference SQL (DuckDB) for stage two over a joined fragment."""
+    return f"""
 SELECT league,
        CAST(sum(matches_played) // 2 AS INTEGER) AS total_matches,
        sum(matches_played * avg_goals_per_match) / (sum(matches_played) / 2) AS avg_goals_per_match,
        list({{'team_id': team_id, 'rank_in_league': rank_in_league}} ORDER BY rank_in_league)
          AS teams_ranking
-FROM ({TEAM_SEASON_RANKING_SQL}) r
+FROM ({ranking_sql(joined)}) r
 GROUP BY league
 """
 
+
+# Reference SQL (DuckDB) fragment: team-seasons joined to their leagues.
+JOINED_SQL = joined_sql(TEAM_SEASON_STATS_SQL)
+
+# Reference SQL (DuckDB) for the flat league ranking.
+TEAM_SEASON_RANKING_SQL = ranking_sql(JOINED_SQL)
+
+# Reference SQL (DuckDB) for stage two.
+LEAGUE_SUMMARY_SQL = league_summary_sql(JOINED_SQL)
+
 # Reference SQL (DuckDB) for stage two ranking each team once.
 LEAGUE_SUMMARY_TEAM_RANK_SQL = f"""
 WITH per_team AS (

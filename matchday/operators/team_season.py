@@ -92,15 +92,20 @@ def team_season_trend(team_season: DataFrame) -> DataFrame:
         (F.col("matches_played") - prev_matches).cast("int").alias("matches_change"))
 
 
-# Reference SQL (DuckDB) for stage one. Dividing in double and rounding to
-# float gives the correctly rounded float quotient.
-TEAM_SEASON_STATS_SQL = f"""
+def team_season_stats_sql(sides: str) -> str:
+    """Reference SQL (DuckDB) for stage one over a sides fragment. Dividing in
+    double and rounding to float gives the correctly rounded float quotient."""
+    return f"""
 SELECT team_id, season, CAST(count(*) AS INTEGER) AS matches_played,
        CAST(CAST(CAST(CAST(sum(goals_for) AS FLOAT) / CAST(count(*) AS FLOAT) AS FLOAT) AS VARCHAR) AS DOUBLE)
          AS avg_goals_per_match
-FROM ({SIDES_SQL}) s GROUP BY team_id, season
+FROM ({sides}) s GROUP BY team_id, season
 """
 
+
+# Reference SQL (DuckDB) for stage one.
+TEAM_SEASON_STATS_SQL = team_season_stats_sql(SIDES_SQL)
+
 # Reference SQL (DuckDB) for stage one with seasons named by their start year.
 TEAM_SEASON_STATS_START_YEAR_SQL = f"""
 SELECT team_id, season - 1 AS season, matches_played, avg_goals_per_match

@@ -113,9 +113,10 @@ def _sql_int(expr: str) -> str:
     return f"CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+') THEN TRY_CAST({expr} AS INTEGER) END"
 
 
-# Reference SQL (DuckDB) for the validated match table over the raw table.
-CLEAN_MATCHES_SQL = f"""
-SELECT src_file, line_no, match_id,
+def clean_sql(source: str = "match_csv", keep: str = "src_file, line_no") -> str:
+    """Reference SQL (DuckDB) for validated matches over a raw match source."""
+    return f"""
+SELECT {keep}, match_id,
        coalesce(home_team_id, '') AS home_team_id,
        coalesce(away_team_id, '') AS away_team_id,
        hs AS home_score, aw AS away_score, date, attendance,
@@ -124,10 +125,14 @@ FROM (
   SELECT *, {_sql_int('home_score')} AS hs, {_sql_int('away_score')} AS aw,
          {_sql_int("split_part(date, '-', 1)")} AS yr,
          {_sql_int("split_part(date, '-', 2)")} AS mo
-  FROM match_csv) p
+  FROM {source}) p
 WHERE hs IS NOT NULL AND aw IS NOT NULL AND yr IS NOT NULL AND mo IS NOT NULL
 """
 
+
+# Reference SQL (DuckDB) for the validated match table over the raw table.
+CLEAN_MATCHES_SQL = clean_sql()
+
 # Reference SQL (DuckDB) for the rejected rows and their first failing field.
 QUARANTINE_MALFORMED_MATCHES_SQL = f"""
 SELECT src_file, line_no, match_id, home_team_id, away_team_id, home_score,
@@ -151,11 +156,18 @@ FROM match_csv m LEFT JOIN clean c ON m.src_file = c.src_file AND m.line_no = c.
 GROUP BY m.src_file
 """
 
-# Reference SQL (DuckDB) fragment: the two sides of every accepted match.
-SIDES_SQL = f"""
-SELECT src_file, line_no, home_team_id AS team_id, season, 'home' AS side,
-       home_score AS goals_for, away_score AS goals_against FROM ({CLEAN_MATCHES_SQL}) c1
+
+def sides_sql(clean: str, keep: str = "src_file, line_no") -> str:
+    """Reference SQL (DuckDB) fragment: the two sides of every accepted match."""
+    lead = f"{keep}, " if keep else ""
+    return f"""
+SELECT {lead}home_team_id AS team_id, season, 'home' AS side,
+       home_score AS goals_for, away_score AS goals_against FROM ({clean}) c1
 UNION ALL
-SELECT src_file, line_no, away_team_id, season, 'away', away_score, home_score
-FROM ({CLEAN_MATCHES_SQL}) c2
+SELECT {lead}away_team_id, season, 'away', away_score, home_score
+FROM ({clean}) c2
 """
+
+
+# Reference SQL (DuckDB) fragment: the two sides of every accepted match.
+SIDES_SQL = sides_sql(CLEAN_MATCHES_SQL)

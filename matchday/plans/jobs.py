@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import league, team_season, validation
+from ..operators.league import LEAGUE_SUMMARY_SQL, joined_sql, league_summary_sql
+from ..operators.team_season import TEAM_SEASON_STATS_SQL, team_season_stats_sql
+from ..operators.validation import sides_sql
 from ..sources import catalog
 from ..sources.files import (
     read_league_json,
@@ -106,3 +109,34 @@ def result_tables(spark: SparkSession, input_folder: str, team_season_folder: st
     names = catalog.register_result_tables(
         spark, team_season_folder, f"{input_folder.rstrip('/')}/{TEAM_SUBFOLDER}", output_folder)
     return catalog.table_row_counts(spark, names)
+
+
+# Reference SQL (DuckDB) for the whole job on landed raw files: stage two
+# over the accepted records of the landed files.
+def _landing_league_sql() -> str:
+    from ..streaming.landing_ingest import INGEST_LANDING_FILES_SQL
+    return league_summary_sql(joined_sql(team_season_stats_sql(
+        sides_sql(INGEST_LANDING_FILES_SQL, keep=""))))
+
+
+LANDING_LEAGUE_REPORT_SQL = _landing_league_sql()
+
+# Reference SQL (DuckDB) for the lines of the team-season TSV: tab-separated
+# fields, the average as the shortest decimal of its float.
+TEAM_SEASON_TSV_LINES_SQL = f"""
+SELECT team_id || chr(9) || CAST(season AS VARCHAR) || chr(9) || CAST(matches_played AS VARCHAR)
+       || chr(9) || CAST(CAST(avg_goals_per_match AS FLOAT) AS VARCHAR) AS line
+FROM ({TEAM_SEASON_STATS_SQL}) t
+"""
+
+# Reference SQL (DuckDB) for the row counts of the three registered tables.
+RESULT_TABLES_SQL = f"""
+SELECT 'mr_output_external' AS table_name, (SELECT count(*) FROM ({TEAM_SEASON_STATS_SQL}) t) AS row_count
+UNION ALL SELECT 'teams_csv_external', (SELECT count(*) FROM team_csv)
+UNION ALL SELECT 'final_league_summary_json', (SELECT count(*) FROM ({LEAGUE_SUMMARY_SQL}) l)
+"""
+
+# Reference SQL (DuckDB) for the first ten league rows by name.
+MERGED_RESULT_PREVIEW_SQL = f"""
+SELECT * FROM ({LEAGUE_SUMMARY_SQL}) l ORDER BY league LIMIT 10
+"""

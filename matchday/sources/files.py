@@ -145,3 +145,20 @@ def read_league_json(spark: SparkSession, folder: str) -> DataFrame:
     """Read league JSON lines with the league-summary schema."""
     require_files(spark, folder)
     return spark.read.schema(LEAGUE_SUMMARY).json(folder)
+
+
+# Reference SQL (DuckDB) for the records of landed match files, stated over
+# their stored lines: line 1 and blank lines skipped, a trailing carriage
+# return dropped, the first seven comma-separated fields kept.
+SCAN_MATCH_FILES_SQL = """
+SELECT src_file,
+       nullif(split_part(t, ',', 1), '') AS match_id,
+       nullif(split_part(t, ',', 2), '') AS home_team_id,
+       nullif(split_part(t, ',', 3), '') AS away_team_id,
+       nullif(split_part(t, ',', 4), '') AS home_score,
+       nullif(split_part(t, ',', 5), '') AS away_score,
+       nullif(split_part(t, ',', 6), '') AS date,
+       nullif(split_part(t, ',', 7), '') AS attendance
+FROM (SELECT src_file, line_no, regexp_replace(line, '\\r$', '') AS t FROM match_lines) l
+WHERE line_no > 1 AND t <> ''
+"""

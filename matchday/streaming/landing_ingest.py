@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.validation import accepted, rejected, with_validation
+from ..operators.validation import accepted, clean_sql, rejected, with_validation
 from ..schemas import RAW_MATCH
-from ..sources.files import relative_file
+from ..sources.files import SCAN_MATCH_FILES_SQL, relative_file
 
 MATCH_TABLE = "matches"
 QUARANTINE_TABLE = "quarantine"
@@ -101,3 +101,8 @@ def ingested_files(spark: SparkSession, store_folder: str) -> DataFrame:
     m = read_ingested_matches(spark, store_folder).select("src_file")
     q = read_quarantine(spark, store_folder).select("src_file")
     return m.union(q).distinct().select(F.col("src_file"))
+
+
+# Reference SQL (DuckDB) for the match table after every landed file was
+# ingested once: the accepted records of the landed files.
+INGEST_LANDING_FILES_SQL = clean_sql(f"({SCAN_MATCH_FILES_SQL})", keep="src_file")

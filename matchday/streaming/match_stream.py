@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions import float32_average, kickoff_time
 from ..operators import league
 from ..operators.match_stats import team_leagues
-from ..operators.validation import clean_matches, match_sides, with_validation
+from ..operators.validation import CLEAN_MATCHES_SQL, clean_matches, match_sides, with_validation
 from ..schemas import MATCH_FIELDS
 from ..sources.versioned import VersionedTable
 
@@ -186,3 +186,12 @@ def start_weekly_goals(spark: SparkSession, rows: DataFrame, teams: DataFrame, o
     writer = (weekly_goals(rows, teams, lateness).writeStream.outputMode("append")
               .format("parquet").option("path", output_folder))
     return _start(writer, checkpoint_folder, once, processing_time)
+
+
+# Reference SQL (DuckDB) for the per-day landing counts, computed in one batch.
+LOAD_DAY_COUNTS_SQL = f"""
+SELECT CAST(timezone('UTC', m.loaded_at) AS DATE) AS day, count(DISTINCT m.src_file) AS files,
+       count(*) AS rows, count(c.line_no) AS accepted
+FROM match_csv m LEFT JOIN ({CLEAN_MATCHES_SQL}) c ON m.src_file = c.src_file AND m.line_no = c.line_no
+GROUP BY 1
+"""
