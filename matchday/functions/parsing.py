@@ -35,13 +35,17 @@ def strict_int(text: Column | str) -> Column:
 
 
 def date_year_text(date: Column | str) -> Column:
-    """The date text before its first ``-``."""
-    return F.split_part(_col(date), F.lit("-"), F.lit(1))
+    """The date text before its first ``-`` (all of it when there is none).
+
+    ``substring_index`` scans bytes and builds no array, unlike a split.
+    """
+    return F.substring_index(_col(date), "-", 1)
 
 
 def date_month_text(date: Column | str) -> Column:
-    """The date text between its first and second ``-`` (empty when absent)."""
-    return F.split_part(_col(date), F.lit("-"), F.lit(2))
+    """The date text between its first and second ``-``; null without a ``-``."""
+    c = _col(date)
+    return F.when(F.instr(c, "-") > 0, F.substring_index(F.substring_index(c, "-", 2), "-", -1))
 
 
 def season_of(year: Column, month: Column, label: str = "end") -> Column:
