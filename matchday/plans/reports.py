@@ -17,6 +17,7 @@ from ..operators import (
     league,
     match_stats,
     quality,
+    standings,
     team_season,
     validation,
 )
@@ -107,6 +108,11 @@ def league_team_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return league.league_team_counts(_joined(spark, tables_dir))
 
 
+def league_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points table per league and season (3 for a win, 1 for a draw)."""
+    return standings.league_standings(_clean(spark, tables_dir, keep=()), team_rows(spark, tables_dir))
+
+
 # Match statistics ----------------------------------------------------------
 
 def season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

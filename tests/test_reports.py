@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from matchday.operators import approx, league, match_stats, quality, team_season, validation
+from matchday.operators import approx, league, match_stats, quality, standings, team_season, validation
 from matchday.plans import reports
 
 from .oracle import assert_same_rows, duckdb_rows
@@ -46,6 +46,7 @@ EXACT = {
     "impossible_dates": quality.IMPOSSIBLE_DATES_SQL,
     "late_loaded_matches": quality.LATE_LOADED_MATCHES_SQL,
     "approx_top_home_teams": approx.TOP_HOME_TEAMS_SQL,
+    "league_standings": standings.LEAGUE_STANDINGS_SQL,
 }
 
 
