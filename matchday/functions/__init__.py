@@ -14,10 +14,11 @@ from .parsing import (
     strict_int,
     team_key_norm,
     usable_attendance,
+    utc_date,
 )
 
 __all__ = [
     "INTEGER_TEXT", "MATCH_HEADER", "date_month_text", "date_year_text",
     "float32_average", "float32_text", "is_calendar_date_prefix", "kickoff_time",
-    "league_norm", "season_of", "strict_int", "team_key_norm", "usable_attendance",
+    "league_norm", "season_of", "strict_int", "team_key_norm", "usable_attendance", "utc_date",
 ]

@@ -122,6 +122,11 @@ def kickoff_time(date: Column | str) -> Column:
     return F.when(valid, stamp)
 
 
+def utc_date(timestamp: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(timestamp)) / 86400).cast("int"))
+
+
 def usable_attendance(text: Column | str) -> Column:
     """Attendance as a 64-bit integer when it is ``+``/digits within 32-bit range, else null."""
     c = _col(text)

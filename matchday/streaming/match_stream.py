@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions import float32_average, kickoff_time
+from ..functions import float32_average, kickoff_time, utc_date
 from ..operators import league
 from ..operators.match_stats import team_leagues
 from ..operators.validation import CLEAN_MATCHES_SQL, clean_matches, match_sides, with_validation
@@ -67,16 +67,24 @@ def team_season_state(rows: DataFrame) -> DataFrame:
 
 def merge_keyed_updates(spark: SparkSession, table: VersionedTable, updates: DataFrame,
                         keys: tuple[str, ...], batch_id: int) -> DataFrame | None:
-    """Write version ``batch_id``: the previous version with ``updates`` replacing its keys."""
+    """Write version ``batch_id``: the previous version with ``updates`` replacing its keys.
+
+    The batch is persisted while it is used, so the stateful step that
+    produced it runs once per batch.
+    """
     previous_version = table.latest(before=batch_id)
-    if updates.isEmpty():
-        return None
-    if previous_version is None:
-        merged = updates
-    else:
-        previous = table.read(previous_version)
-        merged = previous.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    table.write(merged, batch_id)
+    updates = updates.persist()
+    try:
+        if updates.isEmpty():
+            return None
+        if previous_version is None:
+            merged = updates
+        else:
+            previous = table.read(previous_version)
+            merged = previous.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
+        table.write(merged, batch_id)
+    finally:
+        updates.unpersist()
     return table.read(batch_id)
 
 
@@ -139,7 +147,7 @@ def load_day_state(rows: DataFrame) -> DataFrame:
             .agg(F.collect_set("src_file").alias("file_set"),
                  F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(F.col("_reason").isNull(), 1)).alias("accepted"))
-            .select(F.to_date(F.col("window.start")).alias("day"),
+            .select(utc_date(F.col("window.start")).alias("day"),
                     F.size("file_set").cast("long").alias("files"), "rows", "accepted"))
 
 
