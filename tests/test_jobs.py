@@ -204,3 +204,40 @@ def test_merged_preview_writes_one_file(spark, job_input, workdir):
     assert [r["league"] for r in rows] == ["North", "South"]
     parts = [f for f in os.listdir(f"{workdir}/merged") if f.startswith("part-")]
     assert len(parts) == 1
+
+
+def test_task_text_options_on_hand_checkable_case(spark, job_input, workdir):
+    from matchday.operators import league as lg
+    stats_end = jobs.team_season_from_files(spark, f"{job_input}/datasource1")
+    stats_start = jobs.team_season_from_files(spark, f"{job_input}/datasource1", season_label="start")
+    end = {(r["team_id"], r["season"]): (r["matches_played"], r["avg_goals_per_match"]) for r in stats_end.collect()}
+    start = {(r["team_id"], r["season"] + 1): (r["matches_played"], r["avg_goals_per_match"])
+             for r in stats_start.collect()}
+    assert start == end
+    teams = read_team_files(spark, f"{job_input}/datasource4")
+    by_team = {r["league"]: r for r in lg.league_summary_team_rank(lg.league_team_seasons(stats_end, teams)).collect()}
+    assert [(e["team_id"], e["rank_in_league"]) for e in by_team["North"]["teams_ranking"]] == [("A", 1), ("B", 2)]
+    assert [(e["team_id"], e["rank_in_league"]) for e in by_team["South"]["teams_ranking"]] == [("C", 1), ("D", 2)]
+    assert by_team["North"]["total_matches"] == 3
+    assert abs(by_team["South"]["avg_goals_per_match"] - 4.49999995) < 1e-12
+    start_summary = {r["league"]: r for r in lg.league_summary(lg.league_team_seasons(stats_start, teams)).collect()}
+    assert [(e["team_id"], e["rank_in_league"]) for e in start_summary["North"]["teams_ranking"]] == [
+        ("A", 1), ("A", 2), ("B", 3), ("B", 4), ("B", 5)]
+
+
+def test_league_summary_does_not_depend_on_partitioning(spark, tables):
+    from matchday.operators import league as lg
+    from matchday.operators.team_season import team_season_stats
+    from matchday.sources.tables import match_rows, team_rows
+    raw = match_rows(spark, tables["odd"])
+    teams = team_rows(spark, tables["odd"])
+
+    def summary(rows):
+        stats = team_season_stats(clean_matches(rows, keep=()))
+        return sorted((r["league"], r["total_matches"], round(r["avg_goals_per_match"] or 0, 9),
+                       tuple((e["team_id"], e["rank_in_league"]) for e in r["teams_ranking"]))
+                      for r in lg.league_summary(lg.league_team_seasons(stats, teams)).collect())
+
+    base = summary(raw)
+    assert summary(raw.repartition(13)) == base
+    assert summary(raw.repartition(3, "home_team_id").sortWithinPartitions("date")) == base
