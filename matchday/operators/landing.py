@@ -1,7 +1,7 @@
 """Landed raw match files as lines: audit per file and split into records.
 
 The audit works on the stored landing lines (one row per line of a file),
-so it can judge header, byte-order mark and line endings, which a CSV
+so it can tell header, byte-order mark and line endings, which a CSV
 reader hides. Records are split exactly as the match CSV reader splits
 them: at every comma, no quote handling, first seven fields, empty fields
 null.

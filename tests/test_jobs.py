@@ -11,6 +11,8 @@ from matchday.plans import jobs
 from matchday.sources.files import MissingInputError, read_match_files, read_team_files
 from matchday.operators.validation import clean_matches
 
+# A small hand-checkable landing, made up for the test: two match files and
+# one team file.
 PART_0 = """match_id,home_team_id,away_team_id,home_score,away_score,date,attendance
 m1,A,B,2,1,2018-07-31T23:59,100
 m2,B,A,0,3,2018-08-01T00:00,200
