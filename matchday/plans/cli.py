@@ -4,11 +4,13 @@
     spark-submit -m matchday.plans.cli stage1 MATCH_FOLDER TEAM_SEASON_OUT
     spark-submit -m matchday.plans.cli stage2 TEAM_SEASON_FOLDER TEAM_FOLDER LEAGUE_OUT
     spark-submit -m matchday.plans.cli ingest LANDING_FOLDER STORE CHECKPOINT
+    spark-submit -m matchday.plans.cli table REPORT_NAME TABLES_FOLDER OUT
 
 ``report`` runs both stages over ``INPUT/datasource1`` (match files) and
 ``INPUT/datasource4`` (team files). ``--season-label start`` names seasons
 by the year they start. ``ingest`` takes up newly landed match files once
-and stops.
+and stops. ``table`` runs one report of :mod:`matchday.plans.reports` over
+the stored landing tables and writes it as Parquet, replacing ``OUT``.
 """
 
 from __future__ import annotations
@@ -18,17 +20,17 @@ import sys
 
 from ..session import build_session
 from ..streaming.landing_ingest import ingest_landing_files
-from . import jobs
+from . import jobs, reports
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="matchday")
-    parser.add_argument("job", choices=["report", "stage1", "stage2", "ingest"])
+    parser.add_argument("job", choices=["report", "stage1", "stage2", "ingest", "table"])
     parser.add_argument("paths", nargs="+")
     parser.add_argument("--season-label", choices=["end", "start"], default="end")
     args = parser.parse_args(argv)
     spark = build_session(f"matchday-{args.job}")
-    need = {"report": 3, "stage1": 2, "stage2": 3, "ingest": 3}[args.job]
+    need = {"report": 3, "stage1": 2, "stage2": 3, "ingest": 3, "table": 3}[args.job]
     if len(args.paths) != need:
         parser.error(f"{args.job} takes {need} folders")
     p = args.paths
@@ -38,6 +40,11 @@ def main(argv: list[str] | None = None) -> int:
         jobs.team_season_tsv_job(spark, p[0], p[1], args.season_label)
     elif args.job == "stage2":
         jobs.league_json_job(spark, p[0], p[1], p[2])
+    elif args.job == "table":
+        report = getattr(reports, p[0], None)
+        if report is None or p[0].startswith("_"):
+            parser.error(f"no report named {p[0]}")
+        report(spark, p[1]).write.mode("overwrite").parquet(p[2])
     else:
         ingest_landing_files(spark, p[0], p[1], p[2])
     return 0

@@ -41,3 +41,9 @@ def test_two_branch_stage_two_equals_fused(spark, tables):
     joined = league.league_team_seasons(stats, team_rows(spark, tables["odd"]))
     two = league.join_league_ranking(league.league_totals(joined), league.league_rankings(joined))
     assert_same_rows(two, tables["odd"], league.LEAGUE_SUMMARY_SQL)
+
+
+def test_command_line_runs_reports_and_the_whole_job(spark, tables, workdir):
+    from matchday.plans.cli import main
+    assert main(["table", "season_totals", tables["sf0.001"], f"{workdir}/totals"]) == 0
+    assert spark.read.parquet(f"{workdir}/totals").count() == reports.season_totals(spark, tables["sf0.001"]).count()
