@@ -113,6 +113,11 @@ def league_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return standings.league_standings(_clean(spark, tables_dir, keep=()), team_rows(spark, tables_dir))
 
 
+def team_season_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results of each team-season's last five matches, oldest first."""
+    return standings.team_season_form(_clean(spark, tables_dir))
+
+
 # Match statistics ----------------------------------------------------------
 
 def season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

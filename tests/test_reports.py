@@ -47,6 +47,7 @@ EXACT = {
     "late_loaded_matches": quality.LATE_LOADED_MATCHES_SQL,
     "approx_top_home_teams": approx.TOP_HOME_TEAMS_SQL,
     "league_standings": standings.LEAGUE_STANDINGS_SQL,
+    "team_season_form": standings.TEAM_SEASON_FORM_SQL,
 }
 
 
