@@ -151,19 +151,52 @@ def load_day_state(rows: DataFrame) -> DataFrame:
                     F.size("file_set").cast("long").alias("files"), "rows", "accepted"))
 
 
+def _batches_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """Rows of ``folder/batch=<n>`` outputs with ``n < batch_id``, or None."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    done = [st.getPath().toString() for st in fs.listStatus(path)
+            if st.getPath().getName().startswith("batch=")
+            and int(st.getPath().getName()[len("batch="):]) < batch_id
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return spark.read.parquet(*done) if done else None
+
+
 def start_load_day_counts(spark: SparkSession, rows: DataFrame, table_folder: str,
-                          checkpoint_folder: str, once: bool = False,
+                          checkpoint_folder: str, closed_folder: str | None = None, once: bool = False,
                           processing_time: str = "1 minute") -> StreamingQuery:
-    """Maintain per-day landing counts in a versioned table keyed by day."""
+    """Maintain per-day landing counts in a versioned table keyed by day.
+
+    With ``closed_folder``, each day is also emitted there exactly once, in
+    the batch whose rows close its window (a later day has landed). A
+    replayed batch rewrites only its own ``batch=<id>`` folder and compares
+    with the days closed by earlier batches, so nothing is emitted twice.
+    """
     table = VersionedTable(spark, table_folder)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed_updates(spark, table, batch, ("day",), batch_id)
+        merged = merge_keyed_updates(spark, table, batch, ("day",), batch_id)
+        if merged is None or closed_folder is None:
+            return
+        last_day = merged.agg(F.max("day")).first()[0]
+        newly = merged.where(F.col("day") < F.lit(last_day))
+        earlier = _batches_before(spark, closed_folder, batch_id)
+        if earlier is not None:
+            newly = newly.join(earlier.select("day"), "day", "left_anti")
+        newly.write.mode("overwrite").parquet(f"{closed_folder}/batch={batch_id}")
 
     writer = load_day_state(rows).writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, checkpoint_folder, once, processing_time)
 
 
+def read_closed_load_days(spark: SparkSession, closed_folder: str) -> DataFrame:
+    """Days emitted once their window closed, with their final counts."""
+    return spark.read.parquet(closed_folder).select("day", "files", "rows", "accepted")
+
+
 def read_load_day_counts(spark: SparkSession, table_folder: str) -> DataFrame:
     return VersionedTable(spark, table_folder).read().select("day", "files", "rows", "accepted")
 

@@ -147,11 +147,15 @@ def test_load_day_counts_stream_equals_batch(spark, workdir):
     src = f"{workdir}/rows"
     _write_row_files(src, ROWS)
     q = match_stream.start_load_day_counts(spark, match_stream.match_row_stream(spark, src, 1),
-                                           f"{workdir}/days", f"{workdir}/ck", once=True)
+                                           f"{workdir}/days", f"{workdir}/ck", f"{workdir}/closed", once=True)
     q.awaitTermination()
     got = _sorted(match_stream.read_load_day_counts(spark, f"{workdir}/days"))
-    assert got == [(dt.date(2018, 3, 2), 1, 2, 2), (dt.date(2018, 3, 4), 1, 1, 0),
-                   (dt.date(2018, 3, 9), 1, 3, 3), (dt.date(2018, 9, 3), 1, 2, 2)]
+    want = [(dt.date(2018, 3, 2), 1, 2, 2), (dt.date(2018, 3, 4), 1, 1, 0),
+            (dt.date(2018, 3, 9), 1, 3, 3), (dt.date(2018, 9, 3), 1, 2, 2)]
+    assert got == want
+    # Every day but the still-open last one was emitted once, with final counts.
+    closed = _sorted(match_stream.read_closed_load_days(spark, f"{workdir}/closed"))
+    assert closed == want[:-1]
 
 
 def test_weekly_goals_drop_rows_behind_the_watermark(spark, workdir):
