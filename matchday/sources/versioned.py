@@ -35,7 +35,8 @@ class VersionedTable:
         found = []
         for status in self._fs.listStatus(root):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(VERSION_PREFIX):
+            if status.isDirectory() and name.startswith(VERSION_PREFIX) \
+                    and name[len(VERSION_PREFIX):].isdigit():
                 if self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
                     found.append(int(name[len(VERSION_PREFIX):]))
         return sorted(found)

@@ -160,6 +160,7 @@ def _batches_before(spark: SparkSession, folder: str, batch_id: int) -> DataFram
         return None
     done = [st.getPath().toString() for st in fs.listStatus(path)
             if st.getPath().getName().startswith("batch=")
+            and st.getPath().getName()[len("batch="):].isdigit()
             and int(st.getPath().getName()[len("batch="):]) < batch_id
             and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
     return spark.read.parquet(*done) if done else None
