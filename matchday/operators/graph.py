@@ -1,11 +1,11 @@
-"""Connected components of the team graph (teams linked by accepted matches).
+"""Connected components, and the graph of teams linked by accepted matches.
 
-Label propagation with pointer jumping, all in DataFrames: every team starts
-with its own id as label; each round a team takes the smallest label among
-itself and its neighbours, then the label of its label. Labels only
-decrease and stay inside the component, so the fixed point labels each team
-with the smallest id of its component, reached in a number of rounds that
-grows with the logarithm of the component diameter.
+Every vertex starts with its own id as label. In each round a vertex takes
+the smallest label among its neighbours, hands it on to the vertex that its
+old label names, and then takes the label of its label. Labels only decrease
+and stay inside the component, so they settle on the smallest id of each
+component. Handing labels on merges whole trees at once, so the rounds grow
+with the logarithm of the number of vertices, also on long chains.
 
 Each round's labels are checkpointed (reliably, to ``spark.checkpoint.dir``),
 which cuts the lineage and lets a lost executor recompute one round instead
@@ -22,47 +22,61 @@ from .validation import CLEAN_MATCHES_SQL
 
 
 def team_edges(clean: DataFrame) -> DataFrame:
-    """Distinct undirected team pairs as directed (src, dst) rows, both ways."""
-    pairs = (clean.where(F.col("home_team_id") != F.col("away_team_id"))
-             .select(F.least("home_team_id", "away_team_id").alias("a"),
-                     F.greatest("home_team_id", "away_team_id").alias("b"))
-             .distinct())
-    return (pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-            .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
+    """Distinct team pairs that met in a match, as ``(a, b)`` with a < b."""
+    return (clean.where(F.col("home_team_id") != F.col("away_team_id"))
+            .select(F.least("home_team_id", "away_team_id").alias("a"),
+                    F.greatest("home_team_id", "away_team_id").alias("b"))
+            .distinct())
 
 
 def team_vertices(clean: DataFrame) -> DataFrame:
-    return (clean.select(F.explode(F.array("home_team_id", "away_team_id")).alias("team_id"))
+    return (clean.select(F.explode(F.array("home_team_id", "away_team_id")).alias("id"))
             .distinct())
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(team_id, component)``: the smallest vertex id of each vertex's component."""
+def lower_labels(labels: DataFrame, both_ways: DataFrame) -> DataFrame:
+    """One round over ``labels`` (id, label) and directed edges ``(src, dst)``.
+
+    Returns ``(id, label, changed)``.
+    """
+    heard = (both_ways.join(labels.select(F.col("id").alias("src"), "label"), "src")
+             .select(F.col("dst").alias("id"), "label", F.lit(None).alias("own")))
+    lowest = (labels.select("id", "label", F.col("label").alias("own")).unionByName(heard)
+              .groupBy("id").agg(F.min("label").alias("label"), F.max("own").alias("own")))
+    handed_on = lowest.select(F.explode(F.array(
+        F.struct("id", "label", "own"),
+        F.struct(F.col("own").alias("id"), "label", F.lit(None).cast(labels.schema["id"].dataType).alias("own")),
+    )).alias("v")).select("v.*")
+    merged = handed_on.groupBy("id").agg(F.min("label").alias("label"), F.max("own").alias("own"))
+    named = merged.select(F.col("id").alias("label"), F.col("label").alias("next"))
+    jumped = merged.join(named, "label", "left").select("id", F.least("label", "next").alias("label"), "own")
+    return jumped.select("id", "label", (F.col("label") != F.col("own")).alias("changed"))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, component)``: the smallest vertex id of each vertex's component.
+
+    ``vertices`` has a column ``id`` without repeats or nulls; ``edges`` has
+    columns ``a`` and ``b``, both of them vertices, each pair once.
+    """
     checkpoint_root(vertices.sparkSession)
-    edges = edges.checkpoint()
-    labels = vertices.select("team_id", F.col("team_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        from_neighbours = (edges.join(labels.withColumnRenamed("team_id", "src"), "src")
-                           .select(F.col("dst").alias("team_id"), "label"))
-        spread = (labels.unionByName(from_neighbours)
-                  .groupBy("team_id").agg(F.min("label").alias("label")))
-        parent = spread.select(F.col("team_id").alias("label"), F.col("label").alias("grand"))
-        jumped = (spread.join(parent, "label", "left")
-                  .select("team_id", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        new_labels = jumped.checkpoint()
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "team_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
-def team_match_components(clean: DataFrame, max_rounds: int = 64) -> DataFrame:
+    both_ways = edges.select(F.explode(F.array(
+        F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
+        F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))).alias("e")).select("e.*").checkpoint()
+    labels = vertices.select("id", F.col("id").alias("label"))
+    while True:
+        labels = lower_labels(labels, both_ways).checkpoint()
+        if labels.where("changed").isEmpty():
+            return labels.select("id", F.col("label").alias("component"))
+        labels = labels.drop("changed")
+
+
+def team_match_components(clean: DataFrame) -> DataFrame:
     """Per team id of a side: its component (smallest id in it) and the component size."""
-    comp = connected_components(team_vertices(clean), team_edges(clean), max_rounds)
+    comp = connected_components(team_vertices(clean), team_edges(clean))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return comp.join(sizes, "component").select("team_id", "component", "component_size")
+    return (comp.join(sizes, "component")
+            .select(F.col("id").alias("team_id"), "component", "component_size"))
 
 
 # Reference SQL (DuckDB) for the components: every vertex reachable from each
