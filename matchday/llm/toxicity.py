@@ -133,19 +133,17 @@ def _marks(found: Sentences, y: np.ndarray, least: float = 16.0) -> np.ndarray:
     return (ratio >= least) & (both > with_it * base)
 
 
-def fit_toxicity(texts: list[str], labels: list[int], toxic_share: float | None = None,
+def fit_toxicity(texts: list[str], labels: list[int], toxic_share: float = 0.3,
                  rounds: int = 150, penalty: float = 1e-4) -> ToxicityModel:
     """Maximum likelihood of the documents' labels, with a penalty on the weights.
 
-    ``toxic_share`` is the share of toxic documents to expect, if the given ones
-    were drawn by label.
+    Toxic documents together weigh ``toxic_share``, however few they are.
     """
     y, n = np.asarray(labels, float), len(texts)
     found = split_sentences(texts)
     weights = _marks(found, y).astype(float)
     found = _telling(found, weights)
-    expected = y.mean() if toxic_share is None else toxic_share
-    share = np.where(y > 0, expected / max(y.sum(), 1), (1 - expected) / max(n - y.sum(), 1))
+    share = np.where(y > 0, toxic_share / max(y.sum(), 1), (1 - toxic_share) / max(n - y.sum(), 1))
     value = np.append(weights, -8.0)
     first, second = np.zeros_like(value), np.zeros_like(value)
     for step in range(1, rounds + 1):
@@ -192,8 +190,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, rows_per_label: int
     rows = (labelled.where(F.abs(F.col("row.draw") / 2.0 ** 63) < share).withColumn("place", place)
             .where(F.col("place") <= rows_per_label).select("toxic", "row.*").collect())
     rows.sort(key=lambda r: (r["draw"], r["toxic"]))
-    return fit_toxicity([r["text"] or "" for r in rows], [r["toxic"] for r in rows],
-                        total[1] / sum(total.values()))
+    return fit_toxicity([r["text"] or "" for r in rows], [r["toxic"] for r in rows])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
