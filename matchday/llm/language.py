@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .wordhash import mix, slices
+from .wordhash import LETTER, code_points, slices
 
 GRAMS = (1, 2, 3, 4)
 SLOTS = 1 << 17
@@ -33,17 +33,14 @@ class LanguageModel:
 
 def _letters(text: str) -> np.ndarray:
     """Code points with letters in lower case; each run of anything else is one space."""
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    plain = _LETTER[np.minimum(points, len(_LETTER) - 1)]
+    points = code_points(f" {text.lower()} ")
+    plain = LETTER[np.minimum(points, len(LETTER) - 1)]
     points = np.where(plain, points, 32)
     keep = np.ones(len(points), bool)
     keep[1:] = plain[1:] | plain[:-1]
     return points[keep]
 
 
-_LETTER = np.array([chr(i).isalpha() for i in range(0x20000)] + [False])
-
-
 def _present(points: np.ndarray) -> np.ndarray:
     """Slots of the n-grams that occur in a text."""
     seen = np.zeros(SLOTS, bool)

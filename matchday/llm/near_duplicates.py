@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from ..operators.graph import connected_components
 from ..session import stored
 from ..sources.tables import read_table
+from .grouped import whole_groups
 from .wordhash import mix, shingle_sets, slices
 
 TREES = 10
@@ -88,21 +89,6 @@ def _sketch(width: int):
     return run
 
 
-def _same_path(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Rows sorted by ``key`` in pieces that never cut a key in two."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if held is None else pa.concat_tables([held, table])
-        keys = table.column(key).to_numpy()
-        last = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-        if last:
-            yield table.slice(0, last).combine_chunks()
-        held = table.slice(last)
-    if held is not None and len(held):
-        yield held.combine_chunks()
-
-
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest member that each of ``n`` members reaches over links a-b."""
     root = np.arange(n)
@@ -120,7 +106,7 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Members of each leaf whose sketches are alike, as small clusters. Equal
     clusters of different trees get the same number."""
-    for table in _same_path(batches, "path"):
+    for table in whole_groups(batches, "path"):
         paths, ids = table.column("path").to_numpy(), table.column("doc_id").to_numpy()
         sketches = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, SKETCH)
         left, right = [], []
@@ -184,7 +170,7 @@ def _links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tu
 
 def _confirmed(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _same_path(batches, "cluster"):
+        for table in whole_groups(batches, "cluster"):
             clusters, ids = table.column("cluster").to_numpy(), table.column("doc_id").to_numpy()
             lists = table.column("shingles").combine_chunks()
             values, offsets = lists.flatten().to_numpy(), np.asarray(lists.offsets)

@@ -22,16 +22,12 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .language import held_out
-from .wordhash import slices
+from .wordhash import letter_words, slices
 
 SLOT_BITS = 18
 THRESHOLD = 0.7
-_LETTER = np.array([chr(i).isalpha() for i in range(0x20000)] + [False])
 #: Leading letters of longer words that count as words of their own.
 STEMS = (4, 5, 6, 7)
-_LOWER = np.array([ord(chr(i).lower()) if len(chr(i).lower()) == 1 else i for i in range(0x20000)] + [0], np.uint32)
-_BASE = 0x100000001B3
-_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 @dataclass
@@ -53,46 +49,24 @@ class Sentences:
 def split_sentences(texts: list[str]) -> Sentences:
     """Words are runs of letters in lower case; sentences end at ``.``, ``!``, ``?``
     or a line break. Sentences without a word are left out."""
-    points = [np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts]
-    begins = np.cumsum([0, *map(len, points)])
-    whole = np.concatenate(points) if points else np.zeros(0, np.uint32)
-    letter = _LETTER[np.minimum(whole, len(_LETTER) - 1)]
-    edge = np.ones(len(whole) + 1, bool)
-    edge[1:-1] = ~letter[:-1]
-    edge[begins] = True
-    first = np.flatnonzero(letter & edge[:-1])
-    edge[:-1] |= ~letter
-    last = np.flatnonzero(letter & edge[1:]) + 1
-    if not len(first):
+    words = letter_words(texts)
+    if not len(words.first):
         none = np.zeros(0, np.int64)
         return Sentences(none, none, none, none)
-    lowered = _LOWER[np.minimum(whole, len(_LOWER) - 1)].astype(np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lowered * _powers(_BASE, len(whole)))])
-    back = _powers(_INVERSE, len(whole))[first]
-    length = last - first
     slots, of_word = [], []
     for letters in (None, *STEMS):
-        words = np.arange(len(first)) if letters is None else np.flatnonzero(length > letters)
-        stop = last if letters is None else first[words] + letters
-        hashes = (sums[stop] - sums[first[words]]) * back[words]
-        hashes ^= hashes >> np.uint64(32)
-        slots.append((hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS))
-        of_word.append(words)
-    ends = np.zeros(len(whole) + 1, np.int64)
-    ends[1:] = (whole == 46) | (whole == 33) | (whole == 63) | (whole == 10)
-    ends[begins[1:-1]] += 1
-    number = np.cumsum(ends)[first]
-    new = np.diff(number, prepend=-1) != 0
-    starts = first[new]
-    of_text = np.searchsorted(begins, starts, side="right") - 1
+        longer = np.flatnonzero(words.last - words.first > (letters or 0))
+        slots.append(words.hashes(longer, letters) >> np.uint64(64 - SLOT_BITS))
+        of_word.append(longer)
+    ends = np.zeros(len(words.points) + 1, np.int64)
+    for mark in ".!?\n":
+        ends[1:] += words.points == ord(mark)
+    np.add.at(ends, words.texts[1:-1], 1)
+    new = np.diff(np.cumsum(ends)[words.first], prepend=-1) != 0
+    starts = words.first[new]
+    of_text = np.searchsorted(words.texts, starts, side="right") - 1
     return Sentences(np.concatenate(slots).astype(np.int64), (np.cumsum(new) - 1)[np.concatenate(of_word)],
-                     of_text, starts - begins[of_text])
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    steps = np.full(n, base, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps)
+                     of_text, starts - words.texts[of_text])
 
 
 def _telling(found: Sentences, weights: np.ndarray) -> Sentences:

@@ -1,8 +1,8 @@
-"""Hashes of words and word shingles for whole Arrow columns of text.
+"""Hashes of words and word shingles for many texts at once, with numpy.
 
-A word is a maximal run of characters other than space and the control
-characters tab to carriage return. All work is done on the UTF-8 bytes of a
-column at once with numpy, never word by word.
+Words are either maximal runs of characters other than space and the control
+characters tab to carriage return (``word_hashes``), or runs of letters
+(``letter_words``).
 """
 
 from __future__ import annotations
@@ -124,3 +124,46 @@ def shingle_sets(texts: pa.Array, width: int) -> Words:
     new[1:] = values[1:] != values[:-1]
     new[offsets[:-1][offsets[:-1] < len(values)]] = True
     return Words(values[new], np.concatenate([[0], np.cumsum(new)])[offsets])
+
+
+_PLANES = 0x20000
+LETTER = np.array([chr(i).isalpha() for i in range(_PLANES)] + [False])
+_LOWER = np.array([ord(chr(i).lower()) if len(chr(i).lower()) == 1 else i for i in range(_PLANES)] + [0], np.uint64)
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+@dataclass
+class LetterWords:
+    """Runs of letters in several texts put end to end."""
+
+    points: np.ndarray
+    texts: np.ndarray  # where each text starts, and the end of the last
+    first: np.ndarray  # where each word starts
+    last: np.ndarray  # where it ends
+    _sums: np.ndarray
+
+    def hashes(self, words: np.ndarray | slice = slice(None), letters: int | None = None) -> np.ndarray:
+        """Hashes of the lower-cased ``words``, or of their first ``letters``."""
+        first = self.first[words]
+        stop = self.last[words] if letters is None else first + letters
+        return mix((self._sums[stop] - self._sums[first]) * _power("down", _BASE_INVERSE, len(self.points))[first])
+
+
+def letter_words(texts: list[str]) -> LetterWords:
+    points = [code_points(t) for t in texts]
+    starts = np.cumsum([0, *map(len, points)])
+    whole = np.concatenate(points) if points else np.zeros(0, np.uint32)
+    known = np.minimum(whole, _PLANES)
+    letter = LETTER[known]
+    edge = np.ones(len(whole) + 1, bool)
+    edge[1:-1] = ~letter[:-1]
+    edge[starts] = True
+    first = np.flatnonzero(letter & edge[:-1])
+    edge[:-1] |= ~letter
+    last = np.flatnonzero(letter & edge[1:]) + 1
+    sums = np.zeros(len(whole) + 1, np.uint64)
+    np.cumsum(_LOWER[known] * _power("up", _BASE, len(whole)), out=sums[1:])
+    return LetterWords(whole, starts, first, last, sums)
