@@ -267,6 +267,16 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
 
 
+def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """``documents`` with only the first of each near-duplicate group, the one with
+    the smallest ``doc_id``."""
+    groups = near_duplicate_groups(documents, width, percent)
+    surplus = stored(groups.where("not kept").select("doc_id").distinct(), "near-duplicates")
+    if surplus.count() <= BROADCAST_IDS:
+        surplus = F.broadcast(surplus)
+    return documents.join(surplus, "doc_id", "left_anti").select(*documents.columns)
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all stored documents."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
