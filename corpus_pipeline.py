@@ -46,7 +46,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of every text."""
-    return encode_texts(docs, read_model()).drop("parity")
+    return encode_texts(docs, read_model()).drop("parity", "restored")
 
 
 STAGES = [

@@ -18,6 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,16 +69,24 @@ def signatures(texts: list[str], anchors: np.ndarray, chain: int = CHAIN, gap: i
     return found
 
 
+def _anchors() -> np.ndarray:
+    return letter_words([" ".join(ANCHORS)]).hashes()
+
+
+def _encoded(signed: np.ndarray) -> str:
+    return base64.b64encode(signed.tobytes()).decode()
+
+
 def fingerprint(text: str | Column) -> Column:
     """A text's fingerprint: its sorted 32-bit signatures in base 64, empty for a
     text that is null or has no word. Equal texts have equal fingerprints."""
-    anchors = letter_words([" ".join(ANCHORS)]).hashes()
+    anchors = _anchors()
 
     def encode(texts: pa.Array) -> pa.Array:
         found = []
         for begin, end in slices(texts):
             rows = [t or "" for t in texts.slice(begin, end - begin).to_pylist()]
-            found += [base64.b64encode(s.tobytes()).decode() for s in signatures(rows, anchors)]
+            found += map(_encoded, signatures(rows, anchors))
         return pa.array(found, pa.string())
     return F.arrow_udf(encode, "string")(text)
 
@@ -88,23 +97,22 @@ def length_class(fingerprint: str | Column, at_least: float) -> Column:
     return F.floor(F.log(F.greatest(F.octet_length(fingerprint), F.lit(1)) / 4.0) / -math.log(at_least)).cast("int")
 
 
-def likeness(left: str | Column, right: str | Column, at_least: float = 0.0) -> Column:
-    """Jaccard similarity of two fingerprints, or 0 where it is below ``at_least``.
+def jaccard(one: np.ndarray, two: np.ndarray, at_least: float = 0.0) -> float:
+    """Similarity of two sorted sets of signatures, or 0 where it is below
+    ``at_least``. Two empty sets are alike (1), an empty and another one are not."""
+    if min(len(one), len(two)) < at_least * max(len(one), len(two)):
+        return 0.0
+    both = np.sort(np.concatenate([one, two]))
+    common = int((both[1:] == both[:-1]).sum())
+    score = common / (len(both) - common) if len(both) else 1.0
+    return score if score >= at_least else 0.0
 
-    Two empty fingerprints are alike (1), an empty and another one are not (0).
-    """
+
+def likeness(left: str | Column, right: str | Column, at_least: float = 0.0) -> Column:
+    """Jaccard similarity of two fingerprints, or 0 where it is below ``at_least``."""
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        scores = np.zeros(len(a))
-        for row, (x, y) in enumerate(zip(a.to_pylist(), b.to_pylist())):
-            if x == y:
-                scores[row] = 1.0
-            elif x and y and min(len(x), len(y)) + 4 >= at_least * max(len(x), len(y)):
-                one, two = (np.frombuffer(base64.b64decode(f), np.uint32) for f in (x, y))
-                both = np.sort(np.concatenate([one, two]))
-                common = int((both[1:] == both[:-1]).sum())
-                scores[row] = common / (len(both) - common)
-        scores[scores < at_least] = 0.0
-        return pa.array(scores)
+        sets = ([np.frombuffer(base64.b64decode(f or ""), np.uint32) for f in side.to_pylist()] for side in (a, b))
+        return pa.array([jaccard(one, two, at_least) for one, two in zip(*sets)], pa.float64())
     return F.arrow_udf(compare, "double")(left, right)
 
 
@@ -136,8 +144,20 @@ def edit_robustness(texts: DataFrame) -> DataFrame:
     ``texts`` has ``doc_id``, ``text``, ``edited`` and ``following`` (the next
     document's text).
     """
-    marked = texts.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
-                          F.sha2("edited", 256).alias("edited_sha256"), fingerprint("text").alias("fingerprint"),
-                          fingerprint("edited").alias("edited_fingerprint"), fingerprint("following").alias("_next"))
-    return (marked.withColumns({"near_edited": likeness("fingerprint", "edited_fingerprint"),
-                                "near_next": likeness("fingerprint", "_next")}).drop("_next"))
+    anchors = _anchors()
+
+    def compare(*columns: pa.Array) -> pa.Array:
+        rows = []
+        longest = pc.max_element_wise(*[pc.binary_length(c) for c in columns])
+        for begin, end in slices(columns[0], lengths=longest):
+            sets = [signatures([t or "" for t in c.slice(begin, end - begin).to_pylist()], anchors) for c in columns]
+            rows += [(_encoded(own), _encoded(edited), jaccard(own, edited), jaccard(own, following))
+                     for own, edited, following in zip(*sets)]
+        names = ["fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+        return pa.StructArray.from_arrays([pa.array(c) for c in zip(*rows)] if rows else
+                                          [pa.array([], t) for t in (pa.string(), pa.string(), pa.float64(), pa.float64())], names)
+
+    marks = F.arrow_udf(compare, "fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+    return (texts.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+                         F.sha2("edited", 256).alias("edited_sha256"), marks("text", "edited", "following").alias("marks"))
+            .select("doc_id", "n_chars", "edited_sha256", "marks.*"))

@@ -35,7 +35,7 @@ MARKER = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 #: Words whose pieces a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 #: Every so many words are verified, and all that are longer than that.
 VERIFIED = 16
 
@@ -195,14 +195,17 @@ def codec(data: bytes) -> Codec:
 
 def _encoder(data: bytes):
     def encode(texts: pa.Array) -> pa.Array:
-        ids, parity = [np.zeros(0, np.int32)], []
+        ids, parity, restored = [np.zeros(0, np.int32)], [], []
         for begin, end in slices(texts):
-            found, agreed = codec(data).encode([t or "" for t in texts.slice(begin, end - begin).to_pylist()])
+            rows = [t or "" for t in texts.slice(begin, end - begin).to_pylist()]
+            found, agreed = codec(data).encode(rows)
             ids += found
             parity += agreed
+            restored += [codec(data).decode(own) == row for own, row in zip(found, rows)]
         lists = pa.ListArray.from_arrays(pa.array(np.cumsum([*map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
-        return pa.StructArray.from_arrays([lists, pa.array(parity, pa.bool_())], ["ids", "parity"])
-    return F.arrow_udf(encode, "ids array<int>, parity boolean")
+        return pa.StructArray.from_arrays([lists, pa.array(parity, pa.bool_()), pa.array(restored, pa.bool_())],
+                                          ["ids", "parity", "restored"])
+    return F.arrow_udf(encode, "ids array<int>, parity boolean, restored boolean")
 
 
 def _decoder(data: bytes):
@@ -219,14 +222,15 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
-    """``documents`` with ``ids`` and ``parity``.
+    """``documents`` with ``ids``, ``parity`` and ``restored``.
 
     ``ids`` are the pieces of the whole ``text``, none if it is null or empty.
-    ``parity`` tells whether both tokenizers agree on them. Columns of these names
-    that ``documents`` may have are replaced.
+    ``parity`` tells whether both tokenizers agree on them, and ``restored`` whether
+    they decode to the text. Columns of these names that ``documents`` may have are
+    replaced.
     """
     return (documents.withColumn("ids", _encoder(model)("text"))
-            .withColumns({"parity": F.col("ids.parity"), "ids": F.col("ids.ids")}))
+            .withColumns({"parity": F.col("ids.parity"), "restored": F.col("ids.restored"), "ids": F.col("ids.ids")}))
 
 
 def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -236,8 +240,5 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pieces of every stored document, and whether they give its text back."""
-    model = read_model()
-    encoded = encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
-    return (decode_ids(encoded, model)
-            .select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "parity",
-                    (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored")))
+    encoded = encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), read_model())
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "parity", "restored")

@@ -57,10 +57,12 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[starts[0]:starts[-1]], starts - starts[0]
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+def slices(texts: pa.Array, size: int = SLICE_BYTES, lengths: pa.Array | None = None) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``size`` bytes each, so that temporary arrays stay
-    small; a longer text gets a range of its own."""
-    lengths = np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64)
+    small; a longer text gets a range of its own. ``lengths`` may give other sizes
+    than those of the ``texts``."""
+    lengths = pc.binary_length(texts) if lengths is None else lengths
+    lengths = np.asarray(pc.fill_null(lengths, 0), np.int64)
     start = total = 0
     for row, length in enumerate(lengths.tolist()):
         if total and total + length > size:
