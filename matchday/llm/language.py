@@ -62,14 +62,14 @@ def _product(rows: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
     return np.add.reduceat(weights[np.concatenate(rows)], starts) / np.sqrt(sizes)[:, None]
 
 
-def fit_languages(texts: list[str], languages: list[str], landmarks: int = 300, ridge: float = 0.1) -> LanguageModel:
+def fit_languages(texts: list[str], languages: list[str], landmarks: int = 200, ridge: float = 0.1) -> LanguageModel:
     """Fit on texts in a fixed order; the first ``landmarks`` are the landmarks."""
     names = sorted(set(languages))
     rows = [_present(_letters(t)) for t in texts]
     marks = np.zeros((SLOTS, min(landmarks, len(rows))), np.float32)
     for i in range(marks.shape[1]):
         marks[rows[i], i] = 1 / np.sqrt(len(rows[i]))
-    kernel = np.concatenate([_product(rows[i:i + 256], marks) for i in range(0, len(rows), 256)]).astype(float)
+    kernel = np.concatenate([_product(rows[i:i + 16], marks) for i in range(0, len(rows), 16)]).astype(float)
     values, vectors = np.linalg.eigh(kernel[:marks.shape[1]])
     used = values > 1e-6 * values[-1]
     whiten = vectors[:, used] / np.sqrt(values[used])
@@ -79,7 +79,7 @@ def fit_languages(texts: list[str], languages: list[str], landmarks: int = 300,
     scaled = features * balance[:, None]
     solved = np.linalg.solve(scaled.T @ scaled + ridge * np.mean(balance ** 2) * np.eye(features.shape[1]),
                              scaled.T @ (targets * balance[:, None]))
-    return LanguageModel(names, (marks @ (whiten @ solved)).astype(np.float32))
+    return LanguageModel(names, marks @ (whiten @ solved).astype(np.float32))
 
 
 def _predictor(model: LanguageModel):

@@ -89,22 +89,40 @@ def _chance(odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -odds))
 
 
-def _marks(found: Sentences, y: np.ndarray, least: float = 16.0) -> np.ndarray:
-    """Slots that toxic documents hold more often, by a likelihood-ratio test."""
-    size = 1 << SLOT_BITS
-    pairs = np.unique(found.texts[found.of_slot] * size + found.slots)
-    toxic = y[pairs // size] > 0
-    with_it = np.bincount(pairs % size, minlength=size).astype(float)
-    both = np.bincount(pairs[toxic] % size, minlength=size).astype(float)
+def _marks(with_it: np.ndarray, toxic_with_it: np.ndarray, y: np.ndarray, least: float = 16.0) -> np.ndarray:
+    """Slots that toxic documents hold more often, by a likelihood-ratio test on the
+    numbers of documents, and of toxic ones, that hold each slot."""
     n, base = len(y), y.mean()
 
     def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
         return seen * np.log(np.maximum(seen, 1e-300) / np.maximum(expected, 1e-300))
 
-    ratio = 2 * (part(both, with_it * base) + part(with_it - both, with_it * (1 - base))
-                 + part(y.sum() - both, (n - with_it) * base)
-                 + part(n - y.sum() - with_it + both, (n - with_it) * (1 - base)))
-    return (ratio >= least) & (both > with_it * base)
+    ratio = 2 * (part(toxic_with_it, with_it * base) + part(with_it - toxic_with_it, with_it * (1 - base))
+                 + part(y.sum() - toxic_with_it, (n - with_it) * base)
+                 + part(n - y.sum() - with_it + toxic_with_it, (n - with_it) * (1 - base)))
+    return (ratio >= least) & (toxic_with_it > with_it * base)
+
+
+def _telling_sentences(texts: list[str], y: np.ndarray) -> tuple[np.ndarray, Sentences]:
+    """Marks of toxic documents, and the sentences of all ``texts`` with only those.
+
+    Texts are split a few at a time, and twice, so that their words never stand in
+    memory together.
+    """
+    size, few = 1 << SLOT_BITS, 100
+    with_it, toxic_with_it = np.zeros(size), np.zeros(size)
+    for start in range(0, len(texts), few):
+        found = split_sentences(texts[start:start + few])
+        pairs = np.unique(found.texts[found.of_slot] * size + found.slots)
+        with_it += np.bincount(pairs % size, minlength=size)
+        toxic_with_it += np.bincount(pairs % size, y[start + pairs // size], minlength=size)
+    marks = _marks(with_it, toxic_with_it, y).astype(float)
+    parts, sentences = [], 0
+    for start in range(0, len(texts), few):
+        found = _telling(split_sentences(texts[start:start + few]), marks)
+        parts.append((found.slots, found.of_slot + sentences, found.texts + start, found.begins))
+        sentences += len(found.texts)
+    return marks, Sentences(*(np.concatenate(p) for p in zip(*parts)))
 
 
 def fit_toxicity(texts: list[str], labels: list[int], toxic_share: float = 0.3,
@@ -114,9 +132,7 @@ def fit_toxicity(texts: list[str], labels: list[int], toxic_share: float = 0.3,
     Toxic documents together weigh ``toxic_share``, however few they are.
     """
     y, n = np.asarray(labels, float), len(texts)
-    found = split_sentences(texts)
-    weights = _marks(found, y).astype(float)
-    found = _telling(found, weights)
+    weights, found = _telling_sentences(texts, y)
     share = np.where(y > 0, toxic_share / max(y.sum(), 1), (1 - toxic_share) / max(n - y.sum(), 1))
     value = np.append(weights, -8.0)
     first, second = np.zeros_like(value), np.zeros_like(value)
