@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .grouped import small_batches
 from .wordhash import letter_words, mix, slices
 
 #: Common words of English, German, French and Spanish.
@@ -144,6 +145,7 @@ def edit_robustness(texts: DataFrame) -> DataFrame:
     ``texts`` has ``doc_id``, ``text``, ``edited`` and ``following`` (the next
     document's text).
     """
+    small_batches(texts.sparkSession)
     anchors = _anchors()
 
     def compare(*columns: pa.Array) -> pa.Array:

@@ -1,4 +1,4 @@
-"""Reading sorted rows group by group inside a task."""
+"""How rows reach Python: in small batches, and group by group."""
 
 from __future__ import annotations
 
@@ -6,6 +6,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+
+#: Rows of whole texts that Python gets at once.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Make ``spark`` hand rows to Python in batches of ``BATCH_ROWS`` at most.
+
+    Spark's default of 10,000 suits numbers; whole texts would take hundreds of
+    megabytes a task. The setting stays, as plans read it only when they run.
+    """
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

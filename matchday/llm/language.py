@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .grouped import small_batches
 from .wordhash import LETTER, code_points, slices
 
 GRAMS = (1, 2, 3, 4)
@@ -126,6 +127,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0. Columns of
     these two names that ``documents`` may have are replaced.
     """
+    small_batches(documents.sparkSession)
     found = _predictor(model)("text")
     return (documents.withColumn("lang_pred", found)
             .withColumns({"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang_pred")}))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .grouped import small_batches
 from .wordhash import slices
 
 #: Elements that start a block of text of their own, by what they say about it.
@@ -281,6 +282,7 @@ def extract_text(pages: DataFrame, model: PageModel | None = None) -> DataFrame:
         for begin, end in slices(html):
             found += main_texts([h or "" for h in html.slice(begin, end - begin).to_pylist()], fitted)
         return pa.array(found, pa.string())
+    small_batches(pages.sparkSession)
     return pages.withColumn("text", F.arrow_udf(extract, "string")("html"))
 
 

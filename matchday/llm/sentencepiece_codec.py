@@ -29,13 +29,16 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from ..sources.tables import read_table
+from .grouped import small_batches
 from .wordhash import slices
 
 MARKER = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 #: Words whose pieces a task remembers.
-REMEMBERED = 250_000
+REMEMBERED = 120_000
+#: Bytes of text encoded together.
+ENCODED = 1 << 18
 #: Every so many words are verified, and all that are longer than that.
 VERIFIED = 16
 
@@ -195,14 +198,17 @@ def codec(data: bytes) -> Codec:
 
 def _encoder(data: bytes):
     def encode(texts: pa.Array) -> pa.Array:
-        ids, parity, restored = [np.zeros(0, np.int32)], [], []
-        for begin, end in slices(texts):
+        ids, sizes, parity, restored = [], [0], [], []
+        for begin, end in slices(texts, ENCODED):
             rows = [t or "" for t in texts.slice(begin, end - begin).to_pylist()]
             found, agreed = codec(data).encode(rows)
-            ids += found
+            ids.append(np.concatenate(found))
+            sizes += map(len, found)
             parity += agreed
             restored += [codec(data).decode(own) == row for own, row in zip(found, rows)]
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([*map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
+        pa.default_memory_pool().release_unused()
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()),
+                                         pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)))
         return pa.StructArray.from_arrays([lists, pa.array(parity, pa.bool_()), pa.array(restored, pa.bool_())],
                                           ["ids", "parity", "restored"])
     return F.arrow_udf(encode, "ids array<int>, parity boolean, restored boolean")
@@ -229,6 +235,7 @@ def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
     they decode to the text. Columns of these names that ``documents`` may have are
     replaced.
     """
+    small_batches(documents.sparkSession)
     return (documents.withColumn("ids", _encoder(model)("text"))
             .withColumns({"parity": F.col("ids.parity"), "restored": F.col("ids.restored"), "ids": F.col("ids.ids")}))
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .grouped import small_batches
 from .language import held_out
 from .wordhash import letter_words, slices
 
@@ -190,6 +191,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Only ``text`` counts. A text without words, or null, scores 0. Columns of
     these names that ``documents`` may have are replaced.
     """
+    small_batches(documents.sparkSession)
     return (documents.withColumn("score", _scorer(model)("text"))
             .withColumns({"worst_at": F.col("score.worst_at"), "worst_score": F.col("score.worst_score"),
                           "score": F.col("score.score")}))
