@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field: optional sign, then ASCII digits only, no spaces.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Header line of a landed match file, in its column order.
 MATCH_HEADER = "match_id,home_team_id,away_team_id,home_score,away_score,date,attendance"
@@ -130,7 +130,7 @@ def utc_date(timestamp: Column | str) -> Column:
 def usable_attendance(text: Column | str) -> Column:
     """Attendance as a 64-bit integer when it is ``+``/digits within 32-bit range, else null."""
     c = _col(text)
-    return F.when(c.rlike(r"^\+?[0-9]+$"), c.try_cast("int")).cast("long")
+    return F.when(c.rlike(r"^\+?[0-9]+\z"), c.try_cast("int")).cast("long")
 
 
 def team_key_norm(team_id: Column | str) -> Column:

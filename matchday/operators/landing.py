@@ -32,7 +32,7 @@ def landing_file_audit(lines: DataFrame) -> DataFrame:
     always skipped by the match reader, so only later lines are blank or
     records; ``accepted`` counts records that validation accepts.
     """
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     first = F.col("line_no") == 1
     body = F.col("line_no") > 1
     prepared = lines.select(

@@ -132,7 +132,7 @@ def impossible_dates(clean: DataFrame) -> DataFrame:
 def late_loaded_matches(clean_with_load: DataFrame, lag_days: int = 30) -> DataFrame:
     """Accepted matches whose file landed more than ``lag_days`` days after kick-off."""
     kickoff = kickoff_time("date")
-    lag_seconds = F.unix_seconds("loaded_at") - F.unix_seconds("kickoff")
+    lag_seconds = (F.unix_micros("loaded_at") - F.unix_micros("kickoff")) / 1e6
     return (clean_with_load.select("src_file", "line_no", "match_id", "loaded_at", kickoff.alias("kickoff"))
             .where(F.col("kickoff").isNotNull())
             .where(lag_seconds > lag_days * 86400)

@@ -19,7 +19,7 @@ from matchday.functions import (
     usable_attendance,
 )
 from matchday.operators.goal_model import expected_goals, fit_goal_rates
-from matchday.operators.graph import team_match_components
+from matchday.operators.graph import lower_labels, team_match_components
 
 CLEAN = ("home_team_id string, away_team_id string, home_score int, away_score int, season int")
 
@@ -58,6 +58,18 @@ def test_components_equal_union_find(spark):
     assert got["chain3"] == ("chain0", 4)
 
 
+def test_a_long_chain_settles_in_few_rounds(spark):
+    names = ["a", *(f"t{i:03d}" for i in range(499, 0, -1))]
+    labels = spark.createDataFrame([(n, n) for n in names], "id string, label string")
+    ways = spark.createDataFrame([p for a, b in zip(names, names[1:]) for p in ((a, b), (b, a))], "src string, dst string").cache()
+    for rounds in range(1, 20):
+        labels = lower_labels(labels, ways).checkpoint()
+        if labels.where("changed").isEmpty():
+            break
+        labels = labels.drop("changed")
+    assert rounds < 19 and {r["label"] for r in labels.collect()} == {"a"}
+
+
 def test_goal_model_beats_constant_on_held_out_matches(spark):
     import numpy as np
     rng = np.random.default_rng(3)
@@ -93,6 +105,7 @@ def test_goal_model_beats_constant_on_held_out_matches(spark):
     ("3", 3), ("+2", 2), ("-1", -1), ("007", 7), ("-0", 0), ("2147483647", 2147483647),
     ("-2147483648", -2147483648), ("2147483648", None), (" 3", None), ("3 ", None), ("3.0", None),
     ('"1"', None), ("x", None), ("", None), (None, None), ("１", None), ("+", None), ("--1", None),
+    ("3\n", None), ("3\r", None),
 ])
 def test_strict_int(spark, text, value):
     got = spark.createDataFrame([(text,)], "t string").select(strict_int("t").alias("v")).first()["v"]
