@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +33,11 @@ PROJECTED = 8
 #: would have been met by now.
 CONFIDENCE = 0.5
 PART_ROWS = 16_384
-LEAF_ROWS = 32
+LEAF_ROWS = 128
 #: Queries searched together in a part.
 QUERY_BLOCK = 20_000
 SAMPLE_PER_PART = 64
+FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
 def chi_square(x: np.ndarray, freedom: int = PROJECTED) -> np.ndarray:
@@ -110,39 +112,51 @@ def _matrix(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def _search(projection: Projection, k: int, confidence: float):
+    """Search one part: all queries of a block take their next leaves together, twice
+    as many each time, so that every leaf is compared by one matrix product."""
     def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
-        found = []
+        found = [FOUND.empty_table()]
         if len(candidates) and len(queries):
             vectors, asked = _matrix(candidates["embedding"]), _matrix(queries["embedding"])
-            ids, query_ids = candidates["ids"].to_pylist(), queries["query_id"].to_pylist()
-            least = queries["least"].to_numpy()
             leaves = kd_leaves(projection.vectors(vectors), LEAF_ROWS)
+            by_leaf = np.concatenate(leaves.rows)
+            vectors, ids = vectors[by_leaf], candidates["ids"].combine_chunks().take(pa.array(by_leaf))
+            ends = np.cumsum([len(rows) for rows in leaves.rows])
             for start in range(0, len(asked), 256):
-                block = asked[start:start + 256]
-                far = leaves.distances(projection.queries(block))
-                order = np.argsort(far, axis=1)
-                for i, query in enumerate(block):
-                    best, scores, worst, at = np.zeros(0, int), np.zeros(0), least[start + i], 0
-                    while at < len(leaves.rows):
-                        reach = projection.squared_distance(query[None], np.array([worst]))[0]
-                        if worst > -np.inf and chi_square(far[i, order[i, at]] / max(reach, 1e-300)) >= confidence:
-                            break
-                        rows = np.concatenate([leaves.rows[leaf] for leaf in order[i, at:at + 4]])
-                        at += 4
-                        best = np.concatenate([best, rows])
-                        scores = np.concatenate([scores, (vectors[rows] * query).sum(1)])
-                        if len(best) > k + 1:
-                            top = scores >= np.partition(scores, -(k + 1))[-(k + 1)]
-                            best, scores = best[top], scores[top]
-                            worst = max(worst, scores.min())
-                    found += [(query_ids[start + i], vec_id, score) for row, score in zip(best.tolist(), scores.tolist())
-                              for vec_id in ids[row] if vec_id != query_ids[start + i]]
-        columns = list(zip(*found)) or [[], [], []]
-        return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
-                         "score": pa.array(columns[2], pa.float64())})
+                block = queries.slice(start, 256)
+                found.append(_search_block(projection, k, confidence, leaves, ends, vectors, ids,
+                                           asked[start:start + 256], block["query_id"], block["least"].to_numpy()))
+        return pa.concat_tables(found)
     return search
 
 
+def _search_block(projection: Projection, k: int, confidence: float, leaves: Boxes, ends: np.ndarray, vectors: np.ndarray,
+                  ids: pa.Array, asked: np.ndarray, query_ids: pa.ChunkedArray, least: np.ndarray) -> pa.Table:
+    far = leaves.distances(projection.queries(asked))
+    place = far.argsort(axis=1).argsort(axis=1)
+    products = np.full((len(asked), len(vectors)), -np.inf)
+    met, worst, reached = np.zeros(far.shape, bool), least, 4
+    while True:
+        reach = np.maximum(projection.squared_distance(asked, np.where(np.isfinite(worst), worst, 0)), 1e-300)
+        open_leaves = ~met & ((chi_square(far / reach[:, None]) < confidence) | ~np.isfinite(worst)[:, None])
+        if not open_leaves.any():
+            break
+        due = open_leaves & (place < reached)
+        for leaf in np.flatnonzero(due.any(0)):
+            who, rows = np.flatnonzero(due[:, leaf]), slice(ends[leaf] - len(leaves.rows[leaf]), ends[leaf])
+            products[who, rows] = asked[who] @ vectors[rows].T
+        met, reached = met | due, 2 * reached
+        if len(vectors) > k:
+            worst = np.maximum(worst, np.partition(products, -(k + 1), axis=1)[:, -(k + 1)])
+    # Matrix products may round the last digits differently, so near ties stay in and are summed anew.
+    slack = 1e-9 * projection.longest
+    who, rows = np.nonzero((products > -np.inf) & (products >= worst[:, None] - slack))
+    scores, own = (vectors[rows] * asked[who]).sum(1), ids.take(pa.array(rows))
+    pair = pc.list_parent_indices(own)
+    pairs = pa.table([query_ids.take(pa.array(who)).take(pair), own.flatten(), pa.array(scores).take(pair)], schema=FOUND)
+    return pairs.filter(pc.not_equal(pairs["query_id"], pairs["vec_id"]))
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``(vec_id, embedding)`` without vectors that are null, zero, or hold a null or
     non-finite component, and those of another length than most. Of rows that
