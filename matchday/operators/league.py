@@ -83,42 +83,6 @@ def league_summary_team_rank(joined: DataFrame) -> DataFrame:
         _ranked_entries("_ordered").alias("teams_ranking"))
 
 
-def team_season_goals(team_season: DataFrame) -> DataFrame:
-    """Each team-season's goal total rebuilt as matches played x average goals."""
-    return team_season.withColumn(
-        "total_goals_scored_for_team_season",
-        (F.col("matches_played") * F.col("avg_goals_per_match")).cast("double"))
-
-
-def league_totals(joined: DataFrame) -> DataFrame:
-    """Per league: total matches and weighted average goals (the totals branch)."""
-    with_goals = team_season_goals(joined)
-    return (with_goals.groupBy("league")
-            .agg(F.sum("matches_played").alias("_appearances"),
-                 F.sum("total_goals_scored_for_team_season").alias("_goals"))
-            .select("league", *_league_totals(F.col("_appearances"), F.col("_goals"))))
-
-
-def league_rankings(joined: DataFrame) -> DataFrame:
-    """Per league: the ranking array built from the flat window ranking."""
-    ranked = team_season_ranking(joined)
-    entry = F.struct(F.col("rank_in_league").alias("rank_in_league"), F.col("team_id").alias("team_id"))
-    return (ranked.groupBy("league").agg(F.array_sort(F.collect_list(entry)).alias("_ordered"))
-            .select("league", F.transform("_ordered", lambda e: F.struct(
-                e["team_id"].alias("team_id"), e["rank_in_league"].alias("rank_in_league")))
-                .alias("teams_ranking")))
-
-
-def join_league_ranking(totals: DataFrame, rankings: DataFrame) -> DataFrame:
-    """Join the totals and ranking branches one-to-one on league.
-
-    :func:`league_summary` computes the same result in one aggregation; this
-    two-branch form mirrors the stage as two derived tables joined on league.
-    """
-    return totals.join(rankings, "league", "inner").select(
-        "league", "total_matches", "avg_goals_per_match", "teams_ranking")
-
-
 def _rank_window() -> Window:
     return Window.partitionBy("league").orderBy(
         F.col("matches_played").desc(), F.col("team_id").asc(), F.col("season").asc())

@@ -48,41 +48,49 @@ def team_season_tsv_job(spark: SparkSession, match_folder: str, team_season_fold
     return team_season_folder
 
 
-def league_summary_from_files(spark: SparkSession, team_season_folder: str,
-                              team_folder: str) -> DataFrame:
-    """Stage two over a team-season TSV folder and a team CSV folder."""
+def league_summary_from_files(spark: SparkSession, team_season_folder: str, team_folder: str,
+                              team_escape: str = "\\", rank_teams: bool = False) -> DataFrame:
+    """Stage two over a team-season TSV folder and a team CSV folder.
+
+    ``team_escape`` is the character before a quote inside a quoted team field
+    (``"`` for files that double their quotes). ``rank_teams`` ranks each team once
+    by its matches over all seasons, instead of every team-season.
+    """
     require_files(spark, team_season_folder)
     require_files(spark, team_folder)
     stats = read_team_season_tsv(spark, team_season_folder)
-    teams = read_team_files(spark, team_folder)
-    return league.league_summary(league.league_team_seasons(stats, teams))
+    teams = read_team_files(spark, team_folder, team_escape)
+    summary = league.league_summary_team_rank if rank_teams else league.league_summary
+    return summary(league.league_team_seasons(stats, teams))
 
 
 def league_json_job(spark: SparkSession, team_season_folder: str, team_folder: str,
-                    output_folder: str) -> str:
+                    output_folder: str, team_escape: str = "\\", rank_teams: bool = False) -> str:
     """Stage two: team-season TSV and team CSV folders in, league JSON lines out."""
-    summary = league_summary_from_files(spark, team_season_folder, team_folder)
+    summary = league_summary_from_files(spark, team_season_folder, team_folder, team_escape, rank_teams)
     write_league_json(summary, output_folder)
     return output_folder
 
 
 def run_league_report(spark: SparkSession, match_folder: str, team_folder: str,
-                      team_season_folder: str, output_folder: str, season_label: str = "end") -> str:
+                      team_season_folder: str, output_folder: str, season_label: str = "end",
+                      team_escape: str = "\\", rank_teams: bool = False) -> str:
     """Both stages: match and team CSV folders in, team-season TSV and league
     JSON folders out. Both inputs are checked before either output is replaced."""
     require_files(spark, match_folder)
     require_files(spark, team_folder)
     team_season_tsv_job(spark, match_folder, team_season_folder, season_label)
-    return league_json_job(spark, team_season_folder, team_folder, output_folder)
+    return league_json_job(spark, team_season_folder, team_folder, output_folder, team_escape, rank_teams)
 
 
 def league_report_job(spark: SparkSession, input_folder: str, team_season_folder: str,
-                      output_folder: str, season_label: str = "end") -> str:
+                      output_folder: str, season_label: str = "end", team_escape: str = "\\",
+                      rank_teams: bool = False) -> str:
     """The whole job over an input folder holding ``datasource1`` (match
     files) and ``datasource4`` (team files)."""
     root = input_folder.rstrip("/")
     return run_league_report(spark, f"{root}/{MATCH_SUBFOLDER}", f"{root}/{TEAM_SUBFOLDER}",
-                             team_season_folder, output_folder, season_label)
+                             team_season_folder, output_folder, season_label, team_escape, rank_teams)
 
 
 def read_league_result(spark: SparkSession, output_folder: str) -> DataFrame:

@@ -4,17 +4,22 @@ league JSON lines.
 The two CSV inputs have different dialects. Match files are split at every
 comma with no quote handling, and the first line of each file is skipped,
 whatever it holds. Team files use ``"`` quotes with a backslash escape.
-Both go through Spark's CSV reader, so large files are split across
-tasks and only the split at offset 0 skips its header.
+Match files are read as lines, team files by Spark's CSV reader. Either way large
+files are split across tasks, and only the split at offset 0 skips a line.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import float32_text, strict_int
-from ..schemas import LEAGUE_SUMMARY, RAW_MATCH, TEAM
+from ..operators.landing import split_record
+from ..schemas import LEAGUE_SUMMARY, TEAM
 
 # Marker for unquoted empty fields, so that a quoted empty field ("") keeps
 # its empty-string value. It cannot occur in text input.
@@ -58,10 +63,35 @@ def relative_file(spark: SparkSession, folder: str) -> F.Column:
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
+def _without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first row of every split that starts at offset 0 of its file."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        files, starts = batch["src_file"], batch["start"].to_numpy()
+        codes = files.dictionary_encode().indices.to_numpy()
+        first = np.append((files[0].as_py(), starts[0]) != last,
+                          (codes[1:] != codes[:-1]) | (starts[1:] != starts[:-1]))
+        last = (files[-1].as_py(), starts[-1])
+        yield batch.filter(pa.array(~(first & (starts == 0))))
+
+
+def match_records(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+    """Records of match files below ``folder``, read as ``lines`` by the text source
+    in batch or as a stream."""
+    body = lines.select(relative_file(spark, folder).alias("src_file"),
+                        F.col("_metadata.file_block_start").alias("start"), "value")
+    text = F.regexp_replace("value", r"\r\z", "")
+    return (body.mapInArrow(_without_first_lines, body.schema)
+            .select("src_file", text.alias("value")).where(F.col("value") != "")
+            .select("src_file", *split_record(F.col("value"))))
+
+
 def read_match_files(spark: SparkSession, folder: str) -> DataFrame:
     """Records of every match CSV file below ``folder``.
 
-    Each file's first line is skipped; blank lines are skipped; a trailing
+    Each file's first line is skipped, even a blank one; empty lines are skipped; a trailing
     carriage return belongs to the line break. Every other line is split at
     each comma with no quote handling, so quotes and spaces stay in the
     values. The first seven fields are kept (missing or empty ones are
@@ -69,11 +99,7 @@ def read_match_files(spark: SparkSession, folder: str) -> DataFrame:
     ``folder``.
     """
     require_files(spark, folder)
-    raw = (spark.read.schema(RAW_MATCH)
-           .options(header=True, quote="", escape="", recursiveFileLookup=True,
-                    mode="PERMISSIVE", enforceSchema=True)
-           .csv(folder))
-    return raw.select(relative_file(spark, folder).alias("src_file"), *RAW_MATCH.fieldNames())
+    return match_records(spark, spark.read.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
 
 
 def read_team_files(spark: SparkSession, folder: str, escape: str = "\\") -> DataFrame:
@@ -137,7 +163,7 @@ def write_league_json(league_summary: DataFrame, folder: str, single_file: bool
     """
     out = league_summary.select(*LEAGUE_SUMMARY.fieldNames())
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     out.write.mode("overwrite").option("ignoreNullFields", "false").json(folder)
 
 

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.validation import accepted, clean_sql, rejected, with_validation
-from ..schemas import RAW_MATCH
-from ..sources.files import SCAN_MATCH_FILES_SQL, relative_file
+from ..sources.files import SCAN_MATCH_FILES_SQL, match_records
 
 MATCH_TABLE = "matches"
 QUARANTINE_TABLE = "quarantine"
@@ -32,13 +31,10 @@ def landed_match_stream(spark: SparkSession, landing_folder: str,
     Files are taken oldest first (by modification time); each file's first
     line is skipped and lines are split as the batch reader does.
     """
-    reader = (spark.readStream.schema(RAW_MATCH)
-              .options(header=True, quote="", escape="", recursiveFileLookup=True,
-                       mode="PERMISSIVE", maxFileAge="36500d"))
+    reader = spark.readStream.options(lineSep="\n", recursiveFileLookup=True, maxFileAge="36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.csv(landing_folder)
-    return raw.select(relative_file(spark, landing_folder).alias("src_file"), *RAW_MATCH.fieldNames())
+    return match_records(spark, reader.text(landing_folder), landing_folder)
 
 
 def _write_batch(store_folder: str):

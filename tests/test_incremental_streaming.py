@@ -63,18 +63,46 @@ def test_merge_rerun_changes_nothing_and_restart_resumes(spark, workdir):
     rows = rows_df(spark)
     days = incremental.load_days(rows)
     store = f"{workdir}/store"
-    incremental.run_daily_batches(spark, rows, store, incremental.merge_team_season, days=days[:2])
-    first = incremental.DailyStore(spark, store)
+    incremental.incremental_team_season_merge(spark, rows, store, through=days[1])
+    first = incremental.DayLedger(spark, store)
     assert first.merged_days() == set(days[:2])
     # Running an already merged day again is a no-op.
-    incremental.run_daily_batches(spark, rows, store, incremental.merge_team_season, days=days[:1])
-    assert incremental.DailyStore(spark, store).committed() == first.committed()
+    incremental.incremental_team_season_merge(spark, rows, store, through=days[0])
+    assert incremental.DayLedger(spark, store).committed() == 1
     # The next run starts at the first unmerged day and ends equal to a full run.
     out = incremental.incremental_team_season_merge(spark, rows, store)
     full = incremental.incremental_team_season_merge(spark, rows, f"{workdir}/full")
     assert _sorted(out) == _sorted(full)
 
 
+def test_files_of_one_day_are_all_counted_once(spark, workdir):
+    """A run between two files of a day leaves the day for the run after its end."""
+    day, before = dt.date(2018, 3, 9), dt.date(2018, 3, 8)
+    late = ("m9", "A", "B", "6", "0", "2018-03-08T15:00", "1", "f9", 2, dt.datetime(2018, 3, 9, 20, tzinfo=UTC))
+    both = rows_df(spark, ROWS[:6] + [late])
+    want = team_season_stats(clean_matches(both, keep=()))
+    for job in (incremental.incremental_team_season_merge, incremental.season_partition_refresh):
+        store = f"{workdir}/{job.__name__}"
+        job(spark, rows_df(spark, ROWS[:6]), store, through=before)
+        for _ in range(2):
+            assert _sorted(job(spark, both, store, through=day), want.columns) == _sorted(want)
+    store = f"{workdir}/upsert"
+    incremental.upsert_latest_matches(spark, rows_df(spark, ROWS[:6]), store, through=before)
+    for _ in range(2):
+        out = incremental.upsert_latest_matches(spark, both, store, through=day)
+        assert _sorted(out) == _sorted(incremental.latest_matches(both))
+
+
+def test_upsert_folds_changes_into_a_new_base(spark, workdir, monkeypatch):
+    monkeypatch.setattr(incremental, "COMMITS_PER_BASE", 2)
+    rows = rows_df(spark)
+    out = incremental.upsert_latest_matches(spark, rows, f"{workdir}/u", through=dt.date(2018, 3, 9))
+    assert _sorted(out) == _sorted(incremental.latest_matches(rows_df(spark, ROWS[:6])))
+    assert sorted(os.listdir(f"{workdir}/u/table")) == ["version=1"]
+    # The third commit holds only the matches of its own day.
+    assert spark.read.parquet(f"{workdir}/u/changes/version=2").count() == 3
+
+
 def test_upsert_keeps_latest_version_and_counts_rows(spark, workdir):
     rows = rows_df(spark)
     out = {r["match_id"]: r for r in incremental.upsert_latest_matches(spark, rows, f"{workdir}/u").collect()}

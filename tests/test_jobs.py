@@ -154,6 +154,36 @@ def test_headerless_file_loses_its_first_row_and_crlf_is_a_line_break(spark, wor
     assert [(r["match_id"], r["attendance"]) for r in rows] == [("m2", "1")]
 
 
+def test_exactly_the_first_line_is_skipped(spark, workdir):
+    """Made-up files: a blank first line, a line of spaces, and one read in many splits."""
+    from matchday.streaming.landing_ingest import landed_match_stream
+    _write(f"{workdir}/m/blank.csv", "\nm1,A,B,1,0,2018-03-01,1\n\n   \nm2,A,B,1,0,2018-03-01,1\r\r\n")
+    _write(f"{workdir}/m/long.csv", "".join(f"r{i},A,B,1,0,2018-03-01,1\n" for i in range(20_000)))
+    _write(f"{workdir}/m/one.csv", "only,A\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        query = (landed_match_stream(spark, f"{workdir}/m").writeStream.trigger(availableNow=True)
+                 .format("parquet").option("checkpointLocation", f"{workdir}/ck").start(f"{workdir}/out"))
+        query.awaitTermination()
+        for records in (read_match_files(spark, f"{workdir}/m"), spark.read.parquet(f"{workdir}/out")):
+            found = records.collect()
+            assert {r["match_id"] for r in found if r["src_file"] == "long.csv"} == {f"r{i}" for i in range(1, 20_000)}
+            assert sorted((r["match_id"], r["attendance"]) for r in found if r["src_file"] == "blank.csv") == [
+                ("   ", None), ("m1", "1"), ("m2", "1\r")] and len(found) == 20_002
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_league_files_with_doubled_quotes_and_ranked_teams(spark, job_input, workdir):
+    _write(f"{job_input}/datasource4/teams.csv",
+           'team_id,name,city,league,coach\nA,"The ""A"", FC",Leeds,North,Ann\nB,Beta,York,North,Bo\n')
+    out = jobs.league_report_job(spark, job_input, f"{workdir}/ts", f"{workdir}/league",
+                                 team_escape='"', rank_teams=True)
+    rows = jobs.read_league_result(spark, out).collect()
+    assert [(r["league"], [tuple(e) for e in r["teams_ranking"]]) for r in rows] == [("North", [("A", 1), ("B", 2)])]
+
+
 def test_team_file_quotes_escapes_and_empty_values(spark, workdir):
     # Made-up team rows exercising quotes, escapes and empty fields.
     _write(f"{workdir}/t/teams.csv",

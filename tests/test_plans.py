@@ -1,11 +1,10 @@
-"""Plan shape of the main jobs and agreement of the fused and two-branch stage two."""
+"""Plan shape of the main jobs and the command line."""
 
 from __future__ import annotations
 
-from matchday.operators import league
-from matchday.plans import reports
+import os
 
-from .oracle import assert_same_rows
+from matchday.plans import jobs, reports
 
 
 def _plan(df) -> str:
@@ -35,15 +34,20 @@ def test_scans_read_only_needed_columns(spark, tables):
     assert "src_file" not in executed and "attendance" not in executed and "loaded_at" not in executed
 
 
-def test_two_branch_stage_two_equals_fused(spark, tables):
-    stats = reports.team_season_stats(spark, tables["odd"])
-    from matchday.sources.tables import team_rows
-    joined = league.league_team_seasons(stats, team_rows(spark, tables["odd"]))
-    two = league.join_league_ranking(league.league_totals(joined), league.league_rankings(joined))
-    assert_same_rows(two, tables["odd"], league.LEAGUE_SUMMARY_SQL)
-
-
-def test_command_line_runs_reports_and_the_whole_job(spark, tables, workdir):
+def test_command_line_runs_reports_and_the_whole_job(spark, tables, workdir, capsys):
     from matchday.plans.cli import main
     assert main(["table", "season_totals", tables["sf0.001"], f"{workdir}/totals"]) == 0
-    assert spark.read.parquet(f"{workdir}/totals").count() == reports.season_totals(spark, tables["sf0.001"]).count()
+    want = reports.season_totals(spark, tables["sf0.001"]).collect()
+    assert sorted(spark.read.parquet(f"{workdir}/totals").collect()) == sorted(want)
+    # A made-up landing of one match between two teams of a league.
+    for name, text in (("datasource1/m.csv", "header\nm1,A,B,2,1,2018-03-01,9\nm2,A,C,1,1,2018-09-01,9\n"),
+                       ("datasource4/t.csv", "team_id,name,city,league,coach\nA,a,c,L,x\nB,b,c,L,y\n")):
+        os.makedirs(os.path.dirname(f"{workdir}/in/{name}"))
+        with open(f"{workdir}/in/{name}", "w") as out:
+            out.write(text)
+    folders = [f"{workdir}/ts", f"{workdir}/league"]
+    assert main(["report", f"{workdir}/in", *folders, "--rank-teams"]) == 0
+    row, = jobs.read_league_result(spark, folders[1]).collect()
+    assert (row["league"], row["total_matches"], [tuple(e) for e in row["teams_ranking"]]) == ("L", 1, [("A", 1), ("B", 2)])
+    assert main(["preview", folders[1], f"{workdir}/merged"]) == 0
+    assert "|L     |1" in capsys.readouterr().out
