@@ -205,13 +205,16 @@ def read_load_day_counts(spark: SparkSession, table_folder: str) -> DataFrame:
 def weekly_goals(rows: DataFrame, teams: DataFrame, lateness: str = "14 days") -> DataFrame:
     """Goals per league and kick-off week (weeks start on Monday, UTC).
 
-    Each accepted side counts in every league its team is listed in. Rows
-    whose kick-off is older than the watermark (latest kick-off seen minus
-    ``lateness``) when they arrive are dropped; a week is emitted once the
-    watermark passes its end.
+    Each accepted side counts in every league its team is listed in. A row that
+    landed more than ``lateness`` after its kick-off is dropped, and so is one that
+    landed before it, since its score cannot be real and its date would close weeks
+    too early. The watermark (latest kick-off seen minus ``lateness``) then never
+    passes a row still to come, so the result does not depend on how files are split
+    into triggers. A week is emitted once the watermark passes its end.
     """
     clean = clean_matches(rows, keep=("loaded_at",)).withColumn("kickoff", kickoff_time("date"))
-    sides = match_sides(clean.where(F.col("kickoff").isNotNull()), keep=("kickoff",))
+    in_time = F.col("kickoff").between(F.col("loaded_at") - F.expr(f"INTERVAL {lateness}"), F.col("loaded_at"))
+    sides = match_sides(clean.where(in_time), keep=("kickoff",))
     leagues = team_leagues(teams)
     return (sides.join(leagues, "team_id")
             .withWatermark("kickoff", lateness)

@@ -206,6 +206,13 @@ def test_weekly_goals_drop_rows_behind_the_watermark(spark, workdir):
     got = {(r["week_start"].date(), r["league"]): (r["sides"], r["goals"])
            for r in spark.read.parquet(f"{workdir}/weeks").collect()}
     assert got == {(dt.date(2018, 3, 5), "L"): (2, 3), (dt.date(2018, 4, 2), "L"): (2, 3)}
+    # The same files in one, two or four triggers give the same weeks.
+    for files in (1, 2, 4):
+        q = match_stream.start_weekly_goals(spark, match_stream.match_row_stream(spark, src, files), teams,
+                                            f"{workdir}/weeks{files}", f"{workdir}/ck{files}", lateness="7 days", once=True)
+        q.awaitTermination()
+        again = spark.read.parquet(f"{workdir}/weeks{files}").collect()
+        assert {(r["week_start"].date(), r["league"]): (r["sides"], r["goals"]) for r in again} == got
 
 
 def test_landing_ingest_takes_each_file_once(spark, workdir):
