@@ -169,18 +169,24 @@ def _scorer(model: ToxicityModel):
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, rows_per_label: int = 3000) -> ToxicityModel:
     """Learn from the texts of at most ``rows_per_label`` documents of each label,
-    drawn by a hash of the text. A model without both labels calls nothing toxic."""
-    labelled = (documents.select("doc_id", "text")
-                .join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
-                .select("toxic", F.struct(F.xxhash64("text").alias("draw"), "text").alias("row")))
+    drawn by a hash of the text. A model without both labels calls nothing toxic.
+
+    The draw shuffles ids and hashes only. The few rows drawn are then sent to the
+    documents to fetch their texts.
+    """
+    texts = documents.select("doc_id", F.xxhash64("text").alias("draw"), "text")
+    labelled = texts.drop("text").join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
     total = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(total) < 2:
         return ToxicityModel(np.zeros(1 << SLOT_BITS, np.float32), -20.0)
     share = F.when(F.col("toxic") == 1, 2.0 * rows_per_label / total[1]).otherwise(2.0 * rows_per_label / total[0])
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy("row"))
-    rows = (labelled.where(F.abs(F.col("row.draw") / 2.0 ** 63) < share).withColumn("place", place)
-            .where(F.col("place") <= rows_per_label).select("toxic", "row.*").collect())
-    rows.sort(key=lambda r: (r["draw"], r["toxic"]))
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy("draw"))
+    drawn = (labelled.where(F.abs(F.col("draw") / 2.0 ** 63) < share).withColumn("place", place)
+             .where(F.col("place") <= rows_per_label)
+             .groupBy("toxic", "draw").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id")))
+    rows = (texts.join(F.broadcast(drawn), ["doc_id", "draw"])
+            .groupBy("draw", "toxic", "copies").agg(F.first("text").alias("text")).collect())
+    rows = [r for r in sorted(rows, key=lambda r: (r["draw"], r["toxic"])) for _ in range(r["copies"])]
     return fit_toxicity([r["text"] or "" for r in rows], [r["toxic"] for r in rows])
 
 
