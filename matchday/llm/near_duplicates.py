@@ -12,6 +12,9 @@ documents form groups. The join works on a few minwise tokens per document:
   dealt into blocks, and every block gets the node's most central documents:
   copies of one original link to the original even if they are too far from
   each other.
+* Blocks and further tokens can part a pair that also shares a passage with many
+  others. Whatever was in a dense node is therefore joined once more, exactly, by
+  its rarest shingles; only links between groups not yet connected are sought.
 * Small nodes are compared exhaustively on short sketches. What looks alike is
   then compared on the full shingle sets; only links confirmed there count.
 
@@ -33,6 +36,7 @@ from ..operators.graph import connected_components
 from ..session import stored
 from ..sources.tables import read_table
 from .grouped import whole_groups
+from .rare_first import links_between
 from .wordhash import mix, shingle_sets, slices
 
 TREES = 10
@@ -196,19 +200,21 @@ def _central(members: DataFrame) -> DataFrame:
             .select("path", "doc_id", "sketch"))
 
 
-def _leaves(sets: DataFrame, leaf: int) -> DataFrame:
-    """``(path, doc_id, sketch)``: nodes of the trees small enough to compare."""
+def _leaves(sets: DataFrame, leaf: int) -> tuple[DataFrame, DataFrame | None]:
+    """``(path, doc_id, sketch)``: nodes of the trees small enough to compare. And
+    the ``doc_id`` of all documents that were in a larger one, if there are any."""
     nodes = sets.select("doc_id", "sketch", "tokens", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     step: Column = F.xxhash64("tree", F.get("tokens", F.col("tree") * DEPTH))
     nodes = nodes.withColumn("path", step)
-    leaves = []
+    leaves, parted = [], None
     for level in range(1, DEPTH + 1):
         sizes = nodes.groupBy("path").count()
         crowded = stored(sizes.where(F.col("count") > leaf), "crowded-nodes")
         if crowded.isEmpty():
-            return _union([*leaves, nodes])
+            return _union([*leaves, nodes]), parted
         leaves.append(nodes.join(crowded, "path", "left_anti"))
         inside = stored(nodes.join(crowded, "path"), "crowded-members")
+        parted = inside.select("doc_id").distinct() if parted is None else parted
         blocks = F.ceil(F.col("count") / leaf).cast("int")
         centres = _central(inside).join(crowded, "path").select(
             "doc_id", "sketch", "path", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
@@ -217,7 +223,7 @@ def _leaves(sets: DataFrame, leaf: int) -> DataFrame:
                       .withColumn("path", F.xxhash64("path", F.lit("block"), "block")))
         nodes = (inside.drop("count")
                  .withColumn("path", F.xxhash64("path", F.get("tokens", F.col("tree") * DEPTH + level))))
-    return _union(leaves)
+    return _union(leaves), parted
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -227,6 +233,18 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return whole
 
 
+def _sets_of(texts: DataFrame, wanted: DataFrame, count: int, width: int) -> DataFrame:
+    """``(doc_id, shingles)`` of the ``wanted`` documents, about ``count`` of them."""
+    if count <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    return (texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets(width), "doc_id long, shingles array<long>")
+            .dropDuplicates(["doc_id"]))
+
+
+def _linked(links: DataFrame) -> DataFrame:
+    return connected_components(links.select(F.explode(F.array("a", "b")).alias("id")).distinct(), links)
+
+
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 75, leaf: int = LEAF) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)``, one row per document.
 
@@ -246,17 +264,19 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
     classes = stored(known.groupBy(*sets).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "classes")
     single = known.join(classes.select("doc_id", *sets), ["doc_id", *sets], "left_semi").dropDuplicates(["doc_id"])
 
-    leaves = _leaves(single, leaf)
+    leaves, parted = _leaves(single, leaf)
     clusters = stored(leaves.repartition("path").sortWithinPartitions("path")
                       .mapInArrow(_alike, "cluster long, doc_id long").distinct(), "clusters")
-    wanted = clusters.select("doc_id").distinct()
-    if clusters.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    full = (texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets(width), "doc_id long, shingles array<long>")
-            .dropDuplicates(["doc_id"]))
+    full = _sets_of(texts, clusters.select("doc_id").distinct(), clusters.count(), width)
     links = stored(clusters.join(full, "doc_id").repartition("cluster").sortWithinPartitions("cluster")
                    .mapInArrow(_confirmed(percent), "a long, b long").distinct(), "links")
-    linked = connected_components(links.select(F.explode(F.array("a", "b")).alias("id")).distinct(), links)
+    linked = _linked(links)
+    if parted is not None:
+        full = stored(_sets_of(texts, parted, parted.count(), width), "parted-sets")
+        known = full.join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        more = stored(links_between(known.withColumn("component", F.coalesce("component", "doc_id")), percent), "more-links")
+        if not more.isEmpty():
+            linked = _linked(links.unionByName(more))
 
     grouped = (classes.join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                .where("copies > 1 or component is not null")

@@ -42,6 +42,17 @@ def test_near_duplicates_equal_brute_force_in_crowded_nodes(spark):
     assert near_duplicates.near_duplicate_groups(rows.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_many_that_share_a_passage(spark):
+    rnd = random.Random(6)
+    passage = [rnd.choice(WORDS) for _ in range(164)]
+    own = [[f"w{i}x{k}" for k in range(40)] for i in range(600)]
+    for i in range(0, 60, 2):  # these share 173 of 227 shingles, all others 160 of 240
+        own[i + 1][:13] = own[i][:13]
+    rows = spark.createDataFrame([(i, " ".join(passage + words)) for i, words in enumerate(own)], "doc_id long, text string")
+    got = near_duplicates.near_duplicate_groups(rows, leaf=30).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 if i < 60 else i for i in range(600)}
+
+
 def test_language_and_toxicity_learn_from_labels(spark):
     rnd = random.Random(2)
     rows = []
