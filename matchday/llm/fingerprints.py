@@ -93,9 +93,11 @@ def fingerprint(text: str | Column) -> Column:
 
 
 def length_class(fingerprint: str | Column, at_least: float) -> Column:
-    """The partition of a fingerprint by its length. Two fingerprints that are
-    ``at_least`` so alike are in the same or in adjacent partitions."""
-    return F.floor(F.log(F.greatest(F.octet_length(fingerprint), F.lit(1)) / 4.0) / -math.log(at_least)).cast("int")
+    """The partition of a fingerprint by its number of signatures. Two fingerprints
+    that are ``at_least`` so alike are in the same or in adjacent partitions."""
+    count = F.greatest(F.octet_length(F.unbase64(fingerprint)) / 4, F.lit(1.0))
+    # Whole quotients may come out a little too small.
+    return F.floor(F.log(count) / -math.log(at_least) + 1e-9).cast("int")
 
 
 def jaccard(one: np.ndarray, two: np.ndarray, at_least: float = 0.0) -> float:

@@ -116,6 +116,9 @@ def test_fingerprints_and_page_text(spark):
                                  "doc_id long, text string")
     alike = {(r["query_id"], r["doc_id"]) for r in fingerprints.similar_to(rows, rows).collect()}
     assert alike == {(1, 2), (2, 1)}
+    words = "alder birch cedar elder"  # three pairs of neighbours, four with another word
+    close = spark.createDataFrame([(1, words), (2, words + " hazel")], "doc_id long, text string")
+    assert {r["likeness"] for r in fingerprints.similar_to(close, close, at_least=0.75).collect()} == {0.75}
     pages = page_text.LABELLED_PAGES[:1] + ["", None]
     got = page_text.extract_text(spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id int, html string")).collect()
     assert got[0]["text"].splitlines()[0] == "A walk by the river" and len(got[0]["text"].splitlines()) == 3
