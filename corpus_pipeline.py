@@ -19,11 +19,20 @@ from matchday.llm.toxicity import THRESHOLD, learn_toxicity, score_toxicity
 from matchday.session import stored
 from matchday.sources.tables import read_table
 
+#: The least probability of the predicted language. Below it the other languages
+#: together are likelier, as for single words and strings of random letters.
+LANGUAGE_SCORE = 0.5
+
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: those that have no letters."""
-    found = predict_languages(docs.select(F.struct("*").alias("row"), "text"), learn_languages(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    """Drop documents without a recognisable language: those that have no letters, and
+    those whose predicted language scores below ``LANGUAGE_SCORE``. All languages that
+    the labels name are welcome. Without labels every text with letters stays."""
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs.select(F.struct("*").alias("row"), "text"), model)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LANGUAGE_SCORE)).select("row.*")
 
 
 def without_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from matchday.llm import chat_format, fingerprints, language, mixing, near_duplicates, page_text, sharding, toxicity, vector_search
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so", "ti") for b in ("ban", "del", "fir", "gom", "hus", "jat", "")]
@@ -72,6 +73,18 @@ def test_language_and_toxicity_learn_from_labels(spark):
     assert all((r["score"] >= 0.7) == (r["toxic"] == 1) for r in scored)
 
 
+def test_language_stage_drops_unsure_texts_only(spark):
+    rnd = random.Random(3)
+    rows = [(i, " ".join("".join(rnd.choice(letters) for _ in range(4)) for _ in range(30)), lang)
+            for i in range(90) for lang, letters in [(("aa", "abcde"), ("bb", "vwxyz"), ("cc", "klmno"))[i % 3]]]
+    rows += [(900, "\u0416\u0429 \u0429\u0416", None), (901, "12 !", None), (902, None, "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.with_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(range(90))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in corpus_pipeline.with_language(spark, unlabelled, "").collect()} == {*range(90), 900}
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((300, 6)).tolist() + [[1.0] * 6] * 30
