@@ -46,6 +46,15 @@ def _power(kind: str, base: np.uint64, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
+def powers(n: int) -> np.ndarray:
+    """The first ``n`` powers of the base that hashes of letter sequences use."""
+    return _power("up", _BASE, n)
+
+
+def inverse_powers(n: int) -> np.ndarray:
+    return _power("down", _BASE_INVERSE, n)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and where each text starts; nulls are empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
