@@ -1,10 +1,10 @@
 """Words grouped with their spelling variants.
 
 Two words are near if one insertion, deletion or replacement of a letter turns one into
-the other. They are found by walking a trie of all words, held as a distributed table
-of edges. A state says how far a word has been read, which node of the trie it has
-reached and how many edits that took. Each level joins all states with the edges of
-their nodes, and states that end at a word after one edit name a neighbour.
+the other. They are found by walking a trie of all words, held as a distributed table.
+A state says how far a word has been read, which node of the trie it has reached and
+whether that took an edit. States go down level by level as long as other words share
+their node, take an edge with another letter, and name a neighbour where they end.
 
 The edit lies in the first or in the second half of a word. So every word is walked
 twice, as it is and reversed, and each walk begins behind the half without the edit.
@@ -17,6 +17,7 @@ one of their letters: near words agree in that.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,65 +41,65 @@ def letter_runs(text: str | Column) -> Column:
     return F.coalesce(lowered, F.array().cast("array<string>"))
 
 
-def _edges(ways: DataFrame) -> DataFrame:
-    """``(node, letter)``: the trie's edges that a walk can reach. A node is named by the
-    letters that lead to it, after a mark for the direction."""
-    size = F.length("letters")
-    depth = F.explode(F.sequence(F.floor((size - 1) / 2).cast("int"), size - 1))
-    return (ways.select("way", "letters", depth.alias("depth"))
-            .select(F.concat("way", F.substr("letters", F.lit(1), F.col("depth"))).alias("node"),
-                    F.substr("letters", F.col("depth") + 1, F.lit(1)).alias("letter")).distinct())
+def _node(way: str, letters: str, depth: Column, following: Column | None = None) -> Column:
+    """The node that the first letters of a word lead to, and what may follow an edge."""
+    return F.xxhash64(way, F.substr(letters, F.lit(1), depth), *([] if following is None else [following]))
+
 
+def _shared_states(words: DataFrame) -> DataFrame:
+    """``(way, letters, n, depth)``: the states of words read without an edit so far.
 
-def _state(at: Column, node: Column, edits: Column | int, when: Column) -> Column:
-    edits = F.lit(edits) if isinstance(edits, int) else edits
-    return F.when(when, F.struct(at.alias("at"), node.alias("node"), edits.alias("edits")))
+    Each level joins the states with the nodes that several words share. A word that is
+    alone at its node has no neighbour further down and leaves the walk, unless a word
+    longer by one letter may still enter it.
+    """
+    ways = stored(words.select("n", F.explode(F.array(
+        F.struct(F.lit(">").alias("way"), F.col("word").alias("letters")),
+        F.struct(F.lit("<").alias("way"), F.reverse("word").alias("letters")))).alias("w")).select("w.*", "n"), "trie-words")
+    size = F.length("letters")
+    begin = F.floor(size / 2)
+    ends = ways.agg(F.min(begin), F.max(begin), F.max(size)).first()
+    levels, states = [ways.withColumn("depth", F.lit(0)).limit(0)], ways.limit(0)
+    for depth in range(ends[0], ends[2] + 1) if ends[0] is not None else ():
+        states = (states.where(size >= depth).unionByName(ways.where(begin == depth))
+                  .withColumn("node", _node("way", "letters", F.lit(depth))))
+        shared = states.groupBy("node").count().where("count > 1")
+        states = stored(states.join(shared, "node", "left").where(F.col("count").isNotNull() | (2 * depth < size))
+                        .drop("node", "count"), "trie-states")
+        levels.append(states.withColumn("depth", F.lit(depth)))
+        if depth >= ends[1] and states.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, levels)
 
 
-def _next_states(states: DataFrame, edges: DataFrame) -> DataFrame:
-    """All states one edge further: the letter read, replaced, or inserted."""
-    at, node, edits, size = F.col("at"), F.col("node"), F.col("edits"), F.length("letters")
-    own = F.substr("letters", at + 1, F.lit(1))
-    child, same, unused = F.concat("node", "letter"), F.col("letter") == own, edits == 0
-    met = states.join(edges, "node").where(unused | same)
-    moved = met.select("letters", F.explode(F.array_compact(F.array(
-        _state(at + 1, child, edits, same),
-        _state(at + 1, child, 1, unused & ~same & (at < size)),
-        _state(at, child, 1, unused)))).alias("s")).select("letters", "s.*")
-    return _with_deletions(moved)
+def _walked(words: DataFrame) -> DataFrame:
+    """``(word, n, near, near_n)`` by the trie, each pair once.
 
+    From every state the walk goes on over edges with another letter than the word's,
+    which is replaced (by a later letter) or follows the new one. Edges are kept with
+    the two letters behind them, so only those are taken that lead on. Then all of the
+    rest has to be equal, and one look at the list of words ends the walk.
+    """
+    states = _shared_states(words)
+    at, size = F.col("depth"), F.length("letters")
+    own, letter = F.substr("letters", at + 1, F.lit(1)), F.col("letter")
 
-def _with_deletions(states: DataFrame) -> DataFrame:
-    """``states``, and those in which the word's next letter is left out."""
-    at, node, edits = F.col("at"), F.col("node"), F.col("edits")
-    return states.select("letters", F.explode(F.array_compact(F.array(
-        _state(at, node, edits, F.lit(True)),
-        _state(at + 1, node, 1, (edits == 0) & (at < F.length("letters")))))).alias("s")).select("letters", "s.*").distinct()
+    def ahead(skipped: int) -> Column:
+        return _node("way", "letters", at, F.substr("letters", at + 1 + skipped, F.lit(2)))
+    edges = states.where(at < size).select(ahead(1).alias("edge"), own.alias("letter")).distinct()
+    moves = states.select("*", F.explode(F.array_compact(F.array(
+        F.when(at < size, F.struct(ahead(1).alias("edge"), F.lit(1).alias("skipped"))),
+        F.struct(ahead(0).alias("edge"), F.lit(0).alias("skipped"))))).alias("m")).select("way", "letters", "n", "depth", "m.*")
+    taken = moves.join(edges, "edge").where((letter > own) | ((F.col("skipped") == 0) & (letter != own)))
+    near = F.concat(F.substr("letters", F.lit(1), at), letter, F.substr("letters", at + 1 + F.col("skipped"), size))
+    back = F.col("way") == "<"
+    found = taken.select(F.when(back, F.reverse("letters")).otherwise(F.col("letters")).alias("word"), "n",
+                         F.when(back, F.reverse(near)).otherwise(near).alias("near"))
+    return found.join(_as_near(words), "near").select("word", "n", "near", "near_n").distinct()
 
 
-def _walked(words: DataFrame) -> DataFrame:
-    """``(word, near)`` by the trie, both ways round."""
-    ways = words.select(F.explode(F.array(
-        F.struct(F.lit(">").alias("way"), F.col("word").alias("letters")),
-        F.struct(F.lit("<").alias("way"), F.reverse("word").alias("letters")))).alias("w")).select("w.*")
-    edges = stored(_edges(ways), "trie-edges")
-    half = F.floor(F.length("letters") / 2).cast("int")
-    states = _with_deletions(ways.select("letters", half.alias("at"), F.concat("way", F.substr("letters", F.lit(1), half)).alias("node"),
-                                         F.lit(0).alias("edits")))
-    ended, done = [], (F.col("edits") == 1) & (F.col("at") == F.length("letters"))
-    while True:
-        states = stored(states, "trie-states")
-        if states.isEmpty():
-            break
-        ended.append(states.where(done).select("letters", "node"))
-        states = _next_states(states.where(~done), edges)
-    found = words.select("word", F.lit(None).cast("string").alias("near")).limit(0)
-    for part in ended:
-        back = F.col("node").startswith("<")
-        spelled = F.substr("node", F.lit(2), F.length("node"))
-        found = found.unionByName(part.select(F.when(back, F.reverse("letters")).otherwise(F.col("letters")).alias("word"),
-                                              F.when(back, F.reverse(spelled)).otherwise(spelled).alias("near")))
-    return found.join(words.withColumnRenamed("word", "near"), "near", "left_semi").select("word", "near").distinct()
+def _as_near(words: DataFrame) -> DataFrame:
+    return words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
 
 
 def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,23 +115,31 @@ def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compared(words: DataFrame) -> DataFrame:
-    """``(word, near)`` among long words, both ways round."""
-    named = stored(words.select(F.xxhash64("word").alias("name"), "word"), "long-words")
+    """``(word, n, near, near_n)`` among long words, each pair once."""
+    named = stored(words.select(F.xxhash64("word").alias("name"), "word", "n"), "long-words")
     keys = stored(named.mapInArrow(_shortened, "name long, key long"), "shortened-words")
-    pairs = (keys.join(keys.withColumnRenamed("name", "other"), "key").where("name <> other").select("name", "other").distinct())
-    return (pairs.join(named, "name").join(named.select(F.col("name").alias("other"), F.col("word").alias("near")), "other")
-            .where(F.levenshtein("word", "near", 1) == 1).select("word", "near"))
+    pairs = keys.join(keys.withColumnRenamed("name", "other"), "key").where("name < other").select("name", "other").distinct()
+    others = named.select(F.col("name").alias("other"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return (pairs.join(named, "name").join(others, "other").where(F.levenshtein("word", "near", 1) == 1)
+            .select("word", "n", "near", "near_n"))
 
 
 def near_words(words: DataFrame, longest: int = LONGEST) -> DataFrame:
-    """``(word, near)``: every pair of ``words`` one edit apart, both ways round.
+    """``(word, n, near, near_n)``: every pair of ``words`` one edit apart, both ways round.
 
-    ``words`` has ``word``, distinct and neither null nor empty.
+    ``words`` has ``word``, distinct and neither null nor empty, and ``n``, which comes
+    back for both.
     """
     size = F.length("word")
     found = _walked(words.where(size <= longest))
     long = stored(words.where(size >= longest), "long-words")
-    return found if long.where(size > longest).isEmpty() else found.unionByName(_compared(long)).distinct()
+    if not long.where(size > longest).isEmpty():
+        # Pairs that the trie has found already are left to it.
+        found = found.unionByName(_compared(long).where((size > longest) | (F.length("near") > longest)))
+    return found.select(F.explode(F.array(
+        F.struct("word", "n", "near", "near_n"),
+        F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    )).alias("p")).select("p.*")
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -162,9 +171,8 @@ def group_variants(words: DataFrame, shortest: int = 5, fewest: int = 3, times:
         raise ValueError("with less than twice the occurrences, forms could run in circles")
     counts = stored(words.where(F.length("word") >= shortest).groupBy("word").agg(F.count("*").alias("n"))
                     .where(F.col("n") >= fewest), "word-counts")
-    near = near_words(counts.select("word"), longest).join(counts.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
-    best = near.groupBy("word").agg(F.count("*").alias("n_near"),
-                                    F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best"))
+    best = near_words(counts, longest).groupBy("word").agg(
+        F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best"))
     common = -F.col("best.rank") >= times * F.col("n")
     formed = stored(counts.join(best, "word", "left")
                     .select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
