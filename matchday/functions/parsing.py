@@ -137,7 +137,7 @@ def team_key_norm(team_id: Column | str) -> Column:
     """Loose form of a team id: spaces trimmed, one pair of enclosing quotes
     removed, trimmed again, lower-cased. Used only to suggest likely matches."""
     c = F.btrim(_col(team_id), F.lit(" "))
-    unquoted = F.when(c.rlike(r'^".*"$') & (F.length(c) >= 2),
+    unquoted = F.when(c.rlike(r'(?s)^".*"\z') & (F.length(c) >= 2),
                       F.substring(c, F.lit(2), F.length(c) - 2)).otherwise(c)
     return F.lower(F.btrim(unquoted, F.lit(" ")))
 

@@ -205,7 +205,7 @@ v AS (SELECT *, count(*) OVER (PARTITION BY canonical) AS variants FROM l)
 SELECT league, canonical, team_rows, variants FROM v WHERE variants > 1
 """
 
-_SQL_NORM = ("lower(trim(CASE WHEN regexp_full_match(trim({x}, ' '), '\".*\"') "
+_SQL_NORM = ("lower(trim(CASE WHEN regexp_full_match(trim({x}, ' '), '\".*\"', 's') "
              "AND length(trim({x}, ' ')) >= 2 "
              "THEN substr(trim({x}, ' '), 2, length(trim({x}, ' ')) - 2) "
              "ELSE trim({x}, ' ') END, ' '))")

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (
     approx,
+    fixtures,
+    forecast,
     goal_model,
     graph,
     landing,
     league,
     match_stats,
     quality,
+    repair,
     standings,
     team_season,
     validation,
@@ -234,3 +237,37 @@ def goal_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed raw file: header, line endings and line counts by kind."""
     return landing.landing_file_audit(landed_lines(spark, tables_dir))
+
+
+# Current matches and repaired input -----------------------------------------
+
+def overlapping_team_matches(spark: SparkSession, tables_dir: str, minutes: int = 90) -> DataFrame:
+    """Matches that a team would have had to play at the same time."""
+    matches = incremental.current_matches(match_rows(spark, tables_dir)).where("kickoff is not null")
+    return fixtures.overlapping_team_matches(matches, minutes)
+
+
+def team_longest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's longest winning and longest unbeaten run."""
+    matches = incremental.current_matches(match_rows(spark, tables_dir)).where("kickoff is not null")
+    return fixtures.team_longest_runs(matches)
+
+
+def season_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every match of a season as forecast from earlier seasons, beside its outcome."""
+    return forecast.season_forecast_backtest(incremental.current_matches(match_rows(spark, tables_dir)))
+
+
+def repaired_league_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League summary with each match and team counted once, under one name."""
+    return repair.repaired_league_summary(match_rows(spark, tables_dir), team_rows(spark, tables_dir))
+
+
+def league_report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load day, what became of every match side in the league report."""
+    return repair.league_report_reconciliation(match_rows(spark, tables_dir), team_rows(spark, tables_dir))
+
+
+#: Reference SQL (DuckDB) for reports on current matches.
+OVERLAPPING_TEAM_MATCHES_SQL = fixtures.overlapping_team_matches_sql(incremental.CURRENT_MATCHES_SQL)
+TEAM_LONGEST_RUNS_SQL = fixtures.team_longest_runs_sql(incremental.CURRENT_MATCHES_SQL)

@@ -11,7 +11,10 @@ Listing versions touches only folder metadata on the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "version="
 
@@ -54,3 +57,36 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.path(version))
+
+
+class NewestRows:
+    """The newest row of each key, from many small commits.
+
+    A commit writes only its own rows. Readers merge them with a base, and every
+    ``commits_per_base`` commits the merged rows become the next base. A commit that is
+    repeated reads the same earlier ones and replaces its own files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, commits_per_base: int = 16):
+        self.key, self.commits_per_base = key, commits_per_base
+        self._base = VersionedTable(spark, f"{folder.rstrip('/')}/base")
+        self._changes = VersionedTable(spark, f"{folder.rstrip('/')}/changes")
+
+    def read(self, before: int) -> DataFrame | None:
+        """The newest rows of all commits below ``before``; ``None`` if there are none."""
+        start = self._base.latest(before)
+        parts = [] if start is None else [self._base.read(start).withColumn("_commit", F.lit(start))]
+        parts += [self._changes.read(v).withColumn("_commit", F.lit(v)) for v in self._changes.versions()
+                  if (start is None or v > start) and v < before]
+        if not parts:
+            return None
+        rows = reduce(DataFrame.unionByName, parts)
+        columns = [c for c in rows.columns if c not in (self.key, "_commit")]
+        return (rows.groupBy(self.key).agg(F.max_by(F.struct(*columns), "_commit").alias("_row"))
+                .select(self.key, "_row.*"))
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        """Commit ``version``: one row for each key that is new or has changed."""
+        self._changes.write(rows, version)
+        if (version + 1) % self.commits_per_base == 0:
+            self._base.write(self.read(version + 1), version)

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from matchday.operators import approx, league, match_stats, quality, standings, team_season, validation
+from matchday.operators import approx, league, match_stats, quality, repair, standings, team_season, validation
 from matchday.plans import reports
 
 from .oracle import assert_same_rows, duckdb_rows
@@ -48,6 +48,10 @@ EXACT = {
     "approx_top_home_teams": approx.TOP_HOME_TEAMS_SQL,
     "league_standings": standings.LEAGUE_STANDINGS_SQL,
     "team_season_form": standings.TEAM_SEASON_FORM_SQL,
+    "overlapping_team_matches": reports.OVERLAPPING_TEAM_MATCHES_SQL,
+    "team_longest_runs": reports.TEAM_LONGEST_RUNS_SQL,
+    "repaired_league_summary": repair.REPAIRED_LEAGUE_SUMMARY_SQL,
+    "league_report_reconciliation": repair.LEAGUE_REPORT_RECONCILIATION_SQL,
 }
 
 
