@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 #: Average matches added to a team's own record.
 PRIOR = 100.0
@@ -22,7 +23,7 @@ def outcome_of(home_score: str = "home_score", away_score: str = "away_score") -
     return F.when(home > away, "home").when(home < away, "away").otherwise("draw")
 
 
-def _earlier(counts: DataFrame, window) -> list[Column]:
+def _earlier(window: WindowSpec) -> list[Column]:
     return [F.coalesce(F.sum(o).over(window), F.lit(0)).alias(o) for o in OUTCOMES]
 
 
@@ -40,16 +41,15 @@ def season_forecast_backtest(matches: DataFrame, prior: float = PRIOR) -> DataFr
     per_season = played.groupBy("season").agg(*tally)
     before = Window.orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
     # One row per season, so a window over all of them is small.
-    base = per_season.select("season", *_earlier(per_season, before), F.lag("season").over(before.orderBy("season")).alias("last"))
     total = sum(F.col(o) for o in OUTCOMES)
-    shares = (base.where("last is not null")
+    shares = (per_season.select("season", *_earlier(before)).where(total > 0)
               .select("season", *[((F.col(o) + 1) / (total + 3)).alias(f"share_{o}") for o in OUTCOMES]))
 
     def records(team: str) -> DataFrame:
         """How a team's matches on this side ended in earlier seasons, against the shares."""
         per_team = played.groupBy(team, "season").agg(*tally)
         seasons = Window.partitionBy(team).orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
-        known = per_team.select(team, "season", *_earlier(per_team, seasons)).join(shares, "season")
+        known = per_team.select(team, "season", *_earlier(seasons)).join(shares, "season")
         return known.select(team, "season", *[
             ((F.col(o) + prior * F.col(f"share_{o}")) / ((total + prior) * F.col(f"share_{o}"))).alias(f"{team}_{o}")
             for o in OUTCOMES])

@@ -49,11 +49,11 @@ def team_season_tsv_job(spark: SparkSession, match_folder: str, team_season_fold
 
 
 def league_summary_from_files(spark: SparkSession, team_season_folder: str, team_folder: str,
-                              team_escape: str = "\\", rank_teams: bool = False) -> DataFrame:
+                              team_escape: str | None = None, rank_teams: bool = False) -> DataFrame:
     """Stage two over a team-season TSV folder and a team CSV folder.
 
-    ``team_escape`` is the character before a quote inside a quoted team field
-    (``"`` for files that double their quotes). ``rank_teams`` ranks each team once
+    ``team_escape`` is the only character that may stand before a quote inside a quoted
+    team field; by default ``\\"`` and ``""`` are both read as a quote. ``rank_teams`` ranks each team once
     by its matches over all seasons, instead of every team-season.
     """
     require_files(spark, team_season_folder)
@@ -65,7 +65,7 @@ def league_summary_from_files(spark: SparkSession, team_season_folder: str, team
 
 
 def league_json_job(spark: SparkSession, team_season_folder: str, team_folder: str,
-                    output_folder: str, team_escape: str = "\\", rank_teams: bool = False) -> str:
+                    output_folder: str, team_escape: str | None = None, rank_teams: bool = False) -> str:
     """Stage two: team-season TSV and team CSV folders in, league JSON lines out."""
     summary = league_summary_from_files(spark, team_season_folder, team_folder, team_escape, rank_teams)
     write_league_json(summary, output_folder)
@@ -74,7 +74,7 @@ def league_json_job(spark: SparkSession, team_season_folder: str, team_folder: s
 
 def run_league_report(spark: SparkSession, match_folder: str, team_folder: str,
                       team_season_folder: str, output_folder: str, season_label: str = "end",
-                      team_escape: str = "\\", rank_teams: bool = False) -> str:
+                      team_escape: str | None = None, rank_teams: bool = False) -> str:
     """Both stages: match and team CSV folders in, team-season TSV and league
     JSON folders out. Both inputs are checked before either output is replaced."""
     require_files(spark, match_folder)
@@ -84,7 +84,7 @@ def run_league_report(spark: SparkSession, match_folder: str, team_folder: str,
 
 
 def league_report_job(spark: SparkSession, input_folder: str, team_season_folder: str,
-                      output_folder: str, season_label: str = "end", team_escape: str = "\\",
+                      output_folder: str, season_label: str = "end", team_escape: str | None = None,
                       rank_teams: bool = False) -> str:
     """The whole job over an input folder holding ``datasource1`` (match
     files) and ``datasource4`` (team files)."""
@@ -119,6 +119,23 @@ def result_tables(spark: SparkSession, input_folder: str, team_season_folder: st
     return catalog.table_row_counts(spark, names)
 
 
+def league_workflow(spark: SparkSession, input_folder: str, team_season_folder: str, output_folder: str,
+                    merged_folder: str | None = None, season_label: str = "end", team_escape: str | None = None,
+                    rank_teams: bool = False, n: int = 10) -> DataFrame:
+    """The whole workflow: both stages, SQL tables over their folders, the league result
+    merged into one file, and its first ``n`` rows by league, which are returned.
+
+    The merged file goes to ``merged_folder``, by default beside the result. Nothing is
+    written before both inputs are found. A run that stopped half-way is simply started
+    again, as every step replaces what it wrote.
+    """
+    league_report_job(spark, input_folder, team_season_folder, output_folder, season_label, team_escape, rank_teams)
+    catalog.register_result_tables(
+        spark, team_season_folder, f"{input_folder.rstrip('/')}/{TEAM_SUBFOLDER}", output_folder)
+    merged = merged_folder or f"{output_folder.rstrip('/')}_merged"
+    return merged_result_preview(spark, read_league_result(spark, output_folder), merged, n)
+
+
 # Reference SQL (DuckDB) for the whole job on landed raw files: stage two
 # over the accepted records of the landed files.
 def _landing_league_sql() -> str:

@@ -90,6 +90,12 @@ def league_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return league.league_summary(_joined(spark, tables_dir))
 
 
+def ranked_league_summary(matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """League summary of raw match rows that ranks each team once."""
+    stats = team_season.team_season_stats(validation.clean_matches(matches, keep=()))
+    return league.league_summary_team_rank(league.league_team_seasons(stats, teams))
+
+
 def league_summary_team_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League summary ranking each team once by matches summed over seasons."""
     return league.league_summary_team_rank(_joined(spark, tables_dir))

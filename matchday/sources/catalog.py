@@ -20,7 +20,11 @@ def _sql_text(value: str) -> str:
 
 def register_result_tables(spark: SparkSession, team_season_folder: str, teams_folder: str,
                            league_folder: str) -> list[str]:
-    """Drop and recreate the three tables over the given folders; return their names."""
+    """Drop and recreate the three tables over the given folders; return their names.
+
+    The team table reads both ``\\"`` and ``""`` as a quote, like
+    :func:`matchday.sources.files.read_team_files`; a doubled backslash stays doubled.
+    """
     for name in (TEAM_SEASON_TABLE, TEAMS_TABLE, LEAGUE_TABLE):
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"""
@@ -31,7 +35,8 @@ def register_result_tables(spark: SparkSession, team_season_folder: str, teams_f
     spark.sql(f"""
         CREATE TABLE {TEAMS_TABLE} (
           team_id STRING, name STRING, city STRING, league STRING, coach STRING)
-        USING csv OPTIONS (header 'true', quote '"', escape '\\\\', nullValue '\\u0000',
+        USING csv OPTIONS (header 'true', quote '"', escape '"', charToEscapeQuoteEscaping '\\\\',
+                           unescapedQuoteHandling 'STOP_AT_CLOSING_QUOTE', nullValue '\\u0000',
                            recursiveFileLookup 'true')
         LOCATION {_sql_text(teams_folder)}""")
     spark.sql(f"""

@@ -3,9 +3,9 @@ league JSON lines.
 
 The two CSV inputs have different dialects. Match files are split at every
 comma with no quote handling, and the first line of each file is skipped,
-whatever it holds. Team files use ``"`` quotes with a backslash escape.
-Match files are read as lines, team files by Spark's CSV reader. Either way large
-files are split across tasks, and only the split at offset 0 skips a line.
+whatever it holds. Team files use ``"`` quotes; a quote inside is doubled or has a
+backslash before it. Both are read as lines. Large files are split across tasks, and
+only the split at offset 0 skips a line.
 """
 
 from __future__ import annotations
@@ -102,18 +102,36 @@ def read_match_files(spark: SparkSession, folder: str) -> DataFrame:
     return match_records(spark, spark.read.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
 
 
-def read_team_files(spark: SparkSession, folder: str, escape: str = "\\") -> DataFrame:
+# A comma and the field behind it: quoted, with \\" or "" for a quote inside, or plain.
+_FIELD = r''',("(?:[^"\\]++|\\.|"")*+"|[^,]*)'''
+
+
+def _team_field(raw: F.Column) -> F.Column:
+    inner = F.substr(raw, F.lit(2), F.length(raw) - 2)
+    quoted = raw.rlike(r'(?s)\A".*"\z') & (F.length(raw) >= 2)
+    return F.when(quoted, F.regexp_replace(inner, r'\\(["\\])|"(")', "$1$2")).when(raw != "", raw)
+
+
+def read_team_files(spark: SparkSession, folder: str, escape: str | None = None) -> DataFrame:
     """Team records of every team CSV file below ``folder``.
 
-    Comma separated, ``"`` quoted, backslash escape, one header line per
-    file. An unquoted empty field is null; a quoted empty field is the
-    empty string.
+    Comma separated, ``"`` quoted, one header line per file. A quote inside a quoted
+    field may be written as ``\\"`` or as ``""``, both in one file, and a backslash is
+    doubled. With an ``escape`` only this character may stand before a quote, and
+    backslashes are plain text unless it is one. An unquoted empty field is null; a
+    quoted empty field is the empty string. A record is one line.
     """
     require_files(spark, folder)
-    return (spark.read.schema(TEAM)
-            .options(header=True, quote='"', escape=escape, nullValue=_UNQUOTED_EMPTY,
-                     recursiveFileLookup=True, mode="PERMISSIVE")
-            .csv(folder))
+    if escape is not None:
+        return (spark.read.schema(TEAM)
+                .options(header=True, quote='"', escape=escape, nullValue=_UNQUOTED_EMPTY,
+                         recursiveFileLookup=True, mode="PERMISSIVE")
+                .csv(folder))
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    body = lines.select(F.col("_metadata.file_path").alias("src_file"), F.col("_metadata.file_block_start").alias("start"), "value")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(_FIELD), F.lit(1))
+    return (body.mapInArrow(_without_first_lines, body.schema).where("value <> ''").select(fields.alias("f"))
+            .select(*[_team_field(F.get("f", F.lit(i))).alias(c) for i, c in enumerate(TEAM.fieldNames())]))
 
 
 def team_season_lines(team_season: DataFrame) -> DataFrame:
