@@ -37,7 +37,9 @@ GROUPS = {
     "form": "form fieldset select textarea button label option",
 }
 BLOCKS = {tag: group for group, tags in GROUPS.items() for tag in tags.split()}
-UNSEEN = {"head", "script", "style", "template", "noscript", "svg", "iframe", "object", "canvas"}
+UNSEEN = {"head", "title", "script", "style", "template", "noscript", "svg", "iframe", "object", "canvas"}
+#: What may stand in a head. It may lack its end, and then ends before anything else.
+IN_HEAD = {"head", "title", "script", "style", "template", "noscript", "base", "link", "meta"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: What an opening tag closes, unless one of the elements after the bar is in between.
 CLOSES = {"li": ("li", "ul ol menu"), "dd": ("dd dt", "dl"), "dt": ("dd dt", "dl"), "tr": ("tr", "table"),
@@ -78,6 +80,10 @@ LABELLED_PAGES = [
     <nav><a href=h>Part 2</a></nav><div class=newsletter><p>Get our letter every week. It costs nothing.</p><form><button>Join</button></form></div>
     <p keep>Tower clocks are the oldest.</p><div id=comments><ul><li><p>First! I have such a clock at home, and it never stops.</p></ul></div></article>
     <aside class=sidebar><p>About the author: he lives near a tower. He writes about it.</p></aside>""",
+    """<body keep><div keep><div keep><div keep><div keep><p keep>The pool is shut today.</p></div></div></div></div>""",
+    """<body><nav><a href=i>Start</a></nav><main keep><p keep>No hits</p></main><footer>Imprint</footer>""",
+    """<body keep><div keep><section keep><div keep><p keep>We moved to the second floor. The bell is on the left.</p><p keep>Come in.</p></div></section></div>""",
+    """<body keep><p keep>Closed""",
 ]
 
 
@@ -98,6 +104,7 @@ class _Reader(HTMLParser):
         self.page = Page()
         self.open: list[tuple[str, int]] = []  # tags, each with the block that it is in
         self.unseen = self.links = 0
+        self.in_head = False
         self._block("html", [])
 
     def _block(self, tag: str, attributes: list) -> None:
@@ -121,10 +128,11 @@ class _Reader(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
+        if tag == "body" or (self.unseen == 1 and self.in_head and tag not in IN_HEAD):
+            self.unseen, self.in_head = 0, False
         if tag in UNSEEN:
+            self.in_head |= tag == "head"
             self.unseen += 1
-        if self.unseen and tag == "body":
-            self.unseen = 0
         if self.unseen or tag == "html":
             return
         if tag in BLOCKS:
@@ -149,6 +157,7 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in UNSEEN:
             self.unseen = max(0, self.unseen - 1)
+            self.in_head &= tag != "head"
         elif not self.unseen and tag not in ("html", "body"):
             self._close(tag, "" if tag in BLOCKS else "td th table p div article section")
 
@@ -169,6 +178,9 @@ def read_page(html: str) -> Page:
         linked[block] += size * in_link
         sentence[block] |= ". " in text or text.rstrip()[-1:] in (".", "!", "?")
     for own, size, links, ends in zip(page.features, length, linked, sentence):
+        if not size and own == [_AT["bias"], _AT["wrapper"]]:
+            own.clear()  # A bare wrapper says nothing; it only passes messages on.
+            continue
         own.append(_AT["no text" if not size else "short text" if size < 60 else "long text"])
         own += [_AT["sentence"]] * ends + [_AT["links"]] * (2 * links > size)
     return page
@@ -197,7 +209,7 @@ def _forest(pages: list[Page]) -> Forest:
     levels = np.concatenate([p.levels for p in pages])
     own = [f for p in pages for f in p.features]
     return Forest(np.where(levels == 0, -1, parents), levels, np.repeat(np.arange(len(own)), [len(f) for f in own]),
-                  np.concatenate(own), starts)
+                  np.array([f for features in own for f in features], np.int64), starts)
 
 
 def marginals(forest: Forest, model: PageModel) -> tuple[np.ndarray, np.ndarray]:
