@@ -34,40 +34,43 @@ el en y los se del las con una su para es al lo como más o pero
 """.split())
 CHAIN = 2
 GAP = 2
-FEW = 8
+#: Words without a common one among them, from which on neighbours form signatures.
+BARE = 8
 
 
 def signatures(texts: list[str], anchors: np.ndarray, chain: int = CHAIN, gap: int = GAP) -> list[np.ndarray]:
     """The distinct signatures of each text, sorted.
 
     A signature is an anchor and ``chain`` content words behind it, ``gap`` words
-    apart. A text with less than ``FEW`` of them also has its pairs of neighbouring
-    words as signatures, or its only word; a text without words has none.
+    apart; at the end of a text it has fewer. Where no common word is among the last
+    ``BARE``, each word forms a signature with the next one, so that lists and names have
+    some too. As only the words around it decide on a signature, an edit changes those
+    near it and no others. An only word is a signature, and a text without words has none.
     """
     words = letter_words(texts)
     hashes = words.hashes()
+    if not len(hashes):
+        return [np.zeros(0, np.uint32) for _ in texts]
     offsets = np.searchsorted(words.first, words.texts)
-    anchor = np.isin(hashes, anchors)
-    content = np.flatnonzero(~anchor)
-    spots = np.flatnonzero(anchor)
-    after = np.searchsorted(content, spots)
-    reach = after + (chain - 1) * gap
-    ends = offsets[np.searchsorted(offsets, spots, side="right")]
-    fits = reach < len(content)
-    fits[fits] = content[reach[fits]] < ends[fits]
-    spots, after = spots[fits], after[fits]
-    values = hashes[spots]
+    common, place = np.isin(hashes, anchors), np.arange(len(hashes))
+    owner = np.searchsorted(offsets, place, side="right") - 1
+    begins, ends = offsets[owner], offsets[owner + 1]
+    values, content = hashes.copy(), np.flatnonzero(~common)
+    after = np.searchsorted(content, place, side="right")
     for step in range(chain):
-        values = mix(values + hashes[content[after + step * gap]])
-    values = (values >> np.uint64(32)).astype(np.uint32)
+        at = after + step * gap
+        inside = common & (at < len(content))
+        inside[inside] = content[at[inside]] < ends[inside]
+        values = mix(values)
+        values[inside] += hashes[content[at[inside]]]
+    seen = np.concatenate([[0], np.cumsum(common)])
+    bare = (seen[1:] == seen[np.maximum(place - BARE + 1, begins)]) & ((place + 1 < ends) | (ends - begins == 1))
+    following = np.flatnonzero(bare & (place + 1 < ends))
+    values[following] += hashes[following + 1]
+    spots = np.flatnonzero(common | bare)
+    values = (mix(values[spots]) >> np.uint64(32)).astype(np.uint32)
     cuts = np.searchsorted(spots, offsets)
-    found = [np.unique(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
-    few = (np.diff(cuts) < FEW) & (np.diff(offsets) > 0)
-    for text in np.flatnonzero(few):
-        own = hashes[offsets[text]:offsets[text + 1]]
-        pairs = mix(own[:-1] + mix(own[1:])) if len(own) > 1 else mix(own)
-        found[text] = np.union1d(found[text], (pairs >> np.uint64(32)).astype(np.uint32))
-    return found
+    return [np.unique(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 def _anchors() -> np.ndarray:
@@ -145,7 +148,8 @@ def edit_robustness(texts: DataFrame) -> DataFrame:
     """How much of a fingerprint survives an edit, and how like the next one it is.
 
     ``texts`` has ``doc_id``, ``text``, ``edited`` and ``following`` (the next
-    document's text).
+    document's text). Null texts count as empty; an empty text is like another empty one
+    (1) and unlike all others (0). Rows that repeat come back as often.
     """
     small_batches(texts.sparkSession)
     anchors = _anchors()

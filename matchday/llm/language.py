@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -121,6 +121,11 @@ def learn_languages(documents: DataFrame, rows_per_language: int = 400) -> Langu
     return fit_languages([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
+def language_of(text: str | Column, model: LanguageModel) -> Column:
+    """``lang_pred`` and ``score`` of a text; see :func:`predict_languages`."""
+    return _predictor(model)(text)
+
+
 def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score`` (0 to 1), from ``text`` alone.
 
@@ -128,8 +133,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     these two names that ``documents`` may have are replaced.
     """
     small_batches(documents.sparkSession)
-    found = _predictor(model)("text")
-    return (documents.withColumn("lang_pred", found)
+    return (documents.withColumn("lang_pred", language_of("text", model))
             .withColumns({"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang_pred")}))
 
 

@@ -103,15 +103,15 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most
     rates = balanced_rates(sizes, source_targets(sizes, weights, most), most)
     longer = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
     passed = F.coalesce(F.sum(F.col("n") * F.col("rate")).over(longer), F.lit(0.0)) + 0.5
-    rates = rates.select(F.col("source").alias("of"), F.col("size").alias("sized"), "source_size", "target", "rate", "n",
-                         (passed - F.floor(passed)).alias("passed"))
+    rates = rates.select(F.col("source").alias("_of"), F.col("size").alias("_size"), "source_size", "target", F.col("rate").alias("_rate"),
+                         F.col("n").alias("_n"), (passed - F.floor(passed)).alias("_passed"))
     joined = (sized.drop("source_size", "target", "copies").join(
-        rates, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("sized"))))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / RANKED))
+        rates, F.col("source").eqNullSafe(F.col("_of")) & (F.col("size") == F.col("_size"))))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("_n") / RANKED))
     place = F.row_number().over(Window.partitionBy("source", "size", part).orderBy(F.xxhash64("doc_id"), "doc_id"))
-    upto = F.floor(F.col("rate") * place + F.col("passed")) - F.floor(F.col("rate") * (place - 1) + F.col("passed"))
+    upto = F.floor(F.col("_rate") * place + F.col("_passed")) - F.floor(F.col("_rate") * (place - 1) + F.col("_passed"))
     return (joined.withColumn("copies", F.least(upto, F.lit(most)).cast("int"))
-            .drop("of", "sized", "n", "rate", "passed"))
+            .drop("_of", "_size", "_n", "_rate", "_passed"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -255,7 +255,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
     links, and ``kept`` marks that one. A text with fewer words is one shingle;
     one without words, or null, has none and stays alone. Rows without a
     ``doc_id`` come back ungrouped and kept; rows that repeat a ``doc_id``
-    come back as often as they came.
+    come back as often as they came. If their texts differ, only one of them is compared
+    with other documents; :func:`drop_near_duplicates` compares all.
     """
     texts = documents.select("doc_id", "text")
     sketched = stored(texts.mapInArrow(_sketch(width), _SKETCHED), "sketches")
@@ -287,14 +288,26 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
 
 
+def _only(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= BROADCAST_IDS else keys
+
+
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """``documents`` with only the first of each near-duplicate group, the one with
-    the smallest ``doc_id``."""
-    groups = near_duplicate_groups(documents, width, percent)
-    surplus = stored(groups.where("not kept").select("doc_id").distinct(), "near-duplicates")
-    if surplus.count() <= BROADCAST_IDS:
-        surplus = F.broadcast(surplus)
-    return documents.join(surplus, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` with only one of each near-duplicate group.
+
+    Rows are told apart by ``doc_id`` and ``text``, so an id that comes with several texts
+    is no trouble, and of rows that repeat both one stays. A hash of the two decides which
+    row of a group that is. Texts without words have no duplicates but repeated rows.
+    """
+    keyed = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = stored(near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"), width, percent), "near-duplicates")
+    surplus = groups.where("not kept").select(F.col("doc_id").alias("_row")).distinct()
+    repeated = stored(groups.where("kept").groupBy(F.col("doc_id").alias("_row")).count().where("count > 1").select("_row"), "repeated-rows")
+    kept = keyed.join(_only(surplus), "_row", "left_anti")
+    if not repeated.isEmpty():
+        again = _only(repeated)
+        kept = kept.join(again, "_row", "left_anti").unionByName(kept.join(again, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(*documents.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

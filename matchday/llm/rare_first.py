@@ -106,8 +106,12 @@ def links_between(sets: DataFrame, percent: int) -> DataFrame:
     ``sets`` has ``doc_id``, ``component`` and ``shingles``, which are distinct. Two
     sets are linked when they share at least ``percent`` of their union.
     """
-    early = sets.select("doc_id", "component", "shingles").mapInArrow(
-        _first_members(*_frequencies(sets), percent), _MEETING)
+    early = stored(sets.select("doc_id", "component", "shingles").mapInArrow(
+        _first_members(*_frequencies(sets), percent), _MEETING), "first-members")
+    # What only sets of one component have can link nothing new. These are the members
+    # with the most sets, as in a large group of copies.
+    across = early.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    early = early.join(across.select("shingle"), "shingle", "left_semi")
     pairs = stored(early.repartition("shingle").sortWithinPartitions("shingle", "size")
                    .mapInArrow(_meeting(percent), "a long, b long").distinct(), "meeting-pairs")
     one, other = (sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}")) for name in "ab")

@@ -7,9 +7,8 @@ characters without a piece. The rebuilt tokenizer encodes batches on several
 threads. If no piece reaches over a space, a batch holds the words that are new to
 the task, and texts are put together from the words' pieces.
 
-What a batch gives is verified against the SentencePiece library: all long words,
-as the two may differ on long runs of one character, and a sample of the others.
-Where they do differ, the library's pieces count.
+Every new word (or text) is verified against the SentencePiece library once. Where the
+two differ, as they may on long runs of one character, the library's pieces count.
 """
 
 from __future__ import annotations
@@ -39,8 +38,8 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 REMEMBERED = 120_000
 #: Bytes of text encoded together.
 ENCODED = 1 << 18
-#: Every so many words are verified, and all that are longer than that.
-VERIFIED = 16
+#: Words encoded and verified in one go.
+TOGETHER = 4096
 
 
 @dataclass
@@ -148,13 +147,14 @@ class Codec:
 
     def _verified(self, tokenizer: Tokenizer, texts: list[str], forms: list[str]) -> list[bytes]:
         """The pieces of ``texts``, which the tokenizer takes as ``forms``."""
-        found = [np.array(e.ids, np.int32).tobytes() for e in tokenizer.encode_batch_fast(forms, add_special_tokens=False)]
-        checked = [i for i, text in enumerate(texts) if i % VERIFIED == 0 or len(text) > VERIFIED]
-        for i, ids in zip(checked, self.library.encode([texts[i] for i in checked], num_threads=1)):
-            expected = np.array(ids, np.int32).tobytes()
-            if found[i] != expected:
-                self.differing.add(texts[i])
-                found[i] = expected
+        found = []
+        for start in range(0, len(texts), TOGETHER):
+            part = texts[start:start + TOGETHER]
+            ours = tokenizer.encode_batch_fast(forms[start:start + TOGETHER], add_special_tokens=False)
+            for text, own, ids in zip(part, ours, self.library.encode(part, num_threads=1)):
+                if own.ids != ids:
+                    self.differing.add(text)
+                found.append(np.array(ids, np.int32).tobytes())
         return found
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
@@ -168,7 +168,7 @@ class Codec:
         for text in texts:
             text = text.replace(MARKER, " ")
             # A word keeps the spaces before it, but for the one that every word has.
-            split.append([] if not text else text.split(" ") if "  " not in text and text[-1] != " "
+            split.append([] if not text else text.split(" ") if "  " not in text and text[0] != " " != text[-1]
                          else [w[1:] for w in _SPACED.findall(" " + text)])
         new = list(set(chain.from_iterable(split)).difference(self.words))
         self.words.update(zip(new, self._verified(self.bare, new, [MARKER + w.replace(" ", MARKER) for w in new])))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -190,6 +190,11 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, rows_per_label: int
     return fit_toxicity([r["text"] or "" for r in rows], [r["toxic"] for r in rows])
 
 
+def toxicity_of(text: str | Column, model: ToxicityModel) -> Column:
+    """``score``, ``worst_at`` and ``worst_score`` of a text; see :func:`score_toxicity`."""
+    return _scorer(model)(text)
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``documents`` with ``score`` (0 to 1), ``worst_at`` (where the likeliest toxic
     sentence starts, in code points from 0) and ``worst_score`` (its probability).
@@ -198,7 +203,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     these names that ``documents`` may have are replaced.
     """
     small_batches(documents.sparkSession)
-    return (documents.withColumn("score", _scorer(model)("text"))
+    return (documents.withColumn("score", toxicity_of("text", model))
             .withColumns({"worst_at": F.col("score.worst_at"), "worst_score": F.col("score.worst_score"),
                           "score": F.col("score.score")}))
 

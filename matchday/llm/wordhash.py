@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -137,7 +137,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Words:
     return Words(values[new], np.concatenate([[0], np.cumsum(new)])[offsets])
 
 
-_PLANES = 0x20000
+#: Later code points hold no letters.
+_PLANES = 0x40000
 LETTER = np.array([chr(i).isalpha() for i in range(_PLANES)] + [False])
 _LOWER = np.array([ord(chr(i).lower()) if len(chr(i).lower()) == 1 else i for i in range(_PLANES)] + [0], np.uint64)
 
