@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm.language import UNDETERMINED, learn_languages, predict_languages
+from matchday.llm.grouped import small_batches
+from matchday.llm.language import UNDETERMINED, language_of, learn_languages
 from matchday.llm.mixing import mix_sources
 from matchday.llm.near_duplicates import drop_near_duplicates
 from matchday.llm.sentencepiece_codec import encode_texts, read_model
-from matchday.llm.toxicity import THRESHOLD, learn_toxicity, score_toxicity
+from matchday.llm.toxicity import THRESHOLD, learn_toxicity, toxicity_of
 from matchday.session import stored
 from matchday.sources.tables import read_table
 
@@ -31,15 +32,17 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = predict_languages(docs.select(F.struct("*").alias("row"), "text"), model)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LANGUAGE_SCORE)).select("row.*")
+    small_batches(spark)
+    found = docs.withColumn("_language", language_of("text", model))
+    sure = (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= LANGUAGE_SCORE)
+    return found.where(sure).select(*docs.columns)
 
 
 def without_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the model learned from the labels calls toxic."""
     model = learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    scored = score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model)
-    return scored.where(F.col("score") < THRESHOLD).select("row.*")
+    small_batches(spark)
+    return docs.withColumn("_toxicity", toxicity_of("text", model)).where(F.col("_toxicity.score") < THRESHOLD).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 VERSION_PREFIX = "version="
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
