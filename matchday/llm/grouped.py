@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 #: Rows of whole texts that Python gets at once.
-BATCH_ROWS = 1000
+BATCH_ROWS = 250
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -25,14 +25,21 @@ def small_batches(spark: SparkSession) -> None:
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Rows sorted by ``key`` in pieces that never cut a key in two."""
-    held = None
+    held: list[pa.RecordBatch] = []  # these end with the last key seen so far
+
+    def joined() -> Iterator[pa.Table]:
+        if held:
+            yield pa.Table.from_batches(held).combine_chunks()
+
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if held is None else pa.concat_tables([held, table])
-        keys = table.column(key).to_numpy()
-        last = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
         if last:
-            yield table.slice(0, last).combine_chunks()
-        held = table.slice(last)
-    if held is not None and len(held):
-        yield held.combine_chunks()
+            held.append(batch.slice(0, last))
+        if last or (held and held[-1].column(key)[-1].as_py() != keys[-1]):
+            yield from joined()
+            held = []
+        held.append(batch.slice(last))
+    yield from joined()
