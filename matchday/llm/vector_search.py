@@ -9,6 +9,8 @@ out as the next candidate.
 
 The top of the kd-tree deals the vectors into parts of limited size. A query
 first searches the part it falls into, then only those that pass the same test.
+Its medians come from a sample: the first levels from one of limited size, the
+levels below from samples that stay distributed.
 
 Nearness is the inner product. An extra component makes all vectors equally long,
 so that the largest inner product is the smallest distance.
@@ -17,6 +19,7 @@ so that the largest inner product is the smallest distance.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,9 +37,11 @@ PROJECTED = 8
 CONFIDENCE = 0.5
 PART_ROWS = 16_384
 LEAF_ROWS = 128
-#: Queries searched together in a part.
-QUERY_BLOCK = 20_000
-SAMPLE_PER_PART = 64
+#: Parts whose medians are found at once. More are split from these, each by its own sample.
+TOP_PARTS = 512
+SAMPLE_PER_PART = 128
+#: Searches of a part that one task may always do. Busier parts than most are searched by several.
+SEARCHES = 20_000
 FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -46,6 +51,15 @@ def chi_square(x: np.ndarray, freedom: int = PROJECTED) -> np.ndarray:
     return 1 - np.exp(-half) * sum(half ** k / math.factorial(k) for k in range(freedom // 2))
 
 
+def chi_square_below(share: float) -> float:
+    """The value that a chi-square variable stays below with this probability."""
+    low, high = 0.0, 1400.0
+    while high - low > 1e-9 * high:
+        middle = (low + high) / 2
+        low, high = (middle, high) if chi_square(middle) < share else (low, middle)
+    return high
+
+
 @dataclass
 class Boxes:
     """Bounds of the leaves of a kd-tree, and the rows in each leaf."""
@@ -63,29 +77,89 @@ class Boxes:
         return total
 
 
-def kd_leaves(points: np.ndarray, leaf_rows: int, whole_space: bool = False) -> Boxes:
-    """Halve the points at the median of their widest dimension until leaves are small.
-
-    Leaves have the bounds of their points, or, for the ``whole_space``, meet at
-    the medians and reach out without end.
-    """
-    endless = np.full(points.shape[1], np.inf)
-    todo, done = [(np.arange(len(points)), -endless, endless)], []
+def kd_leaves(points: np.ndarray, leaf_rows: int) -> Boxes:
+    """Halve the points at the median of their widest dimension until leaves are small."""
+    todo, done = [np.arange(len(points))], []
     while todo:
-        rows, low, high = todo.pop()
+        rows = todo.pop()
         if len(rows) <= leaf_rows:
-            done.append((rows, low, high))
+            done.append(rows)
             continue
         own = points[rows]
-        axis = int(np.argmax(np.ptp(own, axis=0)))
-        order = np.argpartition(own[:, axis], len(rows) // 2)
-        cut = own[order[len(rows) // 2], axis]
-        left_high, right_low = high.copy(), low.copy()
-        left_high[axis] = right_low[axis] = cut
-        todo += [(rows[order[:len(rows) // 2]], low, left_high), (rows[order[len(rows) // 2:]], right_low, high)]
-    if whole_space:
-        return Boxes(np.array([d[1] for d in done]), np.array([d[2] for d in done]), [d[0] for d in done])
-    return Boxes(np.array([points[d[0]].min(0) for d in done]), np.array([points[d[0]].max(0) for d in done]), [d[0] for d in done])
+        order = np.argpartition(own[:, np.argmax(np.ptp(own, axis=0))], len(rows) // 2)
+        todo += [rows[order[:len(rows) // 2]], rows[order[len(rows) // 2:]]]
+    return Boxes(np.array([points[rows].min(0) for rows in done]), np.array([points[rows].max(0) for rows in done]), done)
+
+
+@dataclass
+class Medians:
+    """A kd-tree over the whole space. Nodes are numbered; the leaves are the parts.
+
+    Points below ``cut`` on ``axis`` go to the node ``child``, the others to the next
+    one. A leaf has no axis (-1).
+    """
+
+    axis: np.ndarray
+    cut: np.ndarray
+    child: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray, leaf_rows: float) -> Medians:
+        axis, cut, child, todo = [-1], [0.0], [0], [(0, np.arange(len(points)))]
+        while todo:
+            node, rows = todo.pop()
+            if len(rows) <= max(leaf_rows, 1):
+                continue
+            own = points[rows]
+            widest = int(np.argmax(np.ptp(own, axis=0)))
+            middle = np.partition(own[:, widest], len(rows) // 2)[len(rows) // 2]
+            below = own[:, widest] < middle
+            if below.any():
+                axis[node], cut[node], child[node] = widest, float(middle), len(axis)
+                todo += [(len(axis), rows[below]), (len(axis) + 1, rows[~below])]
+                axis += [-1, -1]
+                cut += [0.0, 0.0]
+                child += [0, 0]
+        return cls(np.array(axis), np.array(cut), np.array(child))
+
+    def with_branches(self, branches: dict[int, Medians]) -> Medians:
+        """This tree with some of its leaves replaced by whole trees."""
+        axis, cut, child = [self.axis.copy()], [self.cut.copy()], [self.child.copy()]
+        size = len(self.axis)
+        for leaf, tree in branches.items():
+            # The root takes the place of the leaf, the branch's other nodes follow at the end.
+            moved = tree.child + size - 1
+            axis[0][leaf], cut[0][leaf], child[0][leaf] = tree.axis[0], tree.cut[0], moved[0]
+            axis.append(tree.axis[1:])
+            cut.append(tree.cut[1:])
+            child.append(moved[1:])
+            size += len(tree.axis) - 1
+        return Medians(np.concatenate(axis), np.concatenate(cut), np.concatenate(child))
+
+    def part(self, points: np.ndarray) -> np.ndarray:
+        """The part that each point falls into."""
+        node = np.zeros(len(points), np.int64)
+        while (inner := np.flatnonzero(self.axis[node] >= 0)).size:
+            at = node[inner]
+            node[inner] = self.child[at] + (points[inner, self.axis[at]] >= self.cut[at])
+        return node
+
+    def parts_within(self, points: np.ndarray, squared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(point, part)``: all parts nearer to a point than the root of ``squared``."""
+        who, node = np.arange(len(points)), np.zeros(len(points), np.int64)
+        gaps, found = np.zeros(points.shape), []
+        while len(who):
+            leaf = self.axis[node] < 0
+            found.append((who[leaf], node[leaf]))
+            who, node, gaps = who[~leaf], node[~leaf], gaps[~leaf]
+            axis = self.axis[node]
+            beyond = points[who, axis] - self.cut[node]
+            across = gaps.copy()
+            across[np.arange(len(who)), axis] = beyond ** 2
+            near = across.sum(1) < squared[who]
+            own, other = self.child[node] + (beyond >= 0), self.child[node] + (beyond < 0)
+            who, node, gaps = (np.concatenate([a, b[near]]) for a, b in ((who, who), (own, other), (gaps, across)))
+        return tuple(np.concatenate(side) for side in zip(*found))
 
 
 @dataclass
@@ -112,26 +186,42 @@ def _matrix(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def _search(projection: Projection, k: int, confidence: float):
-    """Search one part: all queries of a block take their next leaves together, twice
-    as many each time, so that every leaf is compared by one matrix product."""
-    def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
-        found = [FOUND.empty_table()]
-        if len(candidates) and len(queries):
-            vectors, asked = _matrix(candidates["embedding"]), _matrix(queries["embedding"])
-            leaves = kd_leaves(projection.vectors(vectors), LEAF_ROWS)
-            by_leaf = np.concatenate(leaves.rows)
-            vectors, ids = vectors[by_leaf], candidates["ids"].combine_chunks().take(pa.array(by_leaf))
-            ends = np.cumsum([len(rows) for rows in leaves.rows])
-            for start in range(0, len(asked), 256):
-                block = queries.slice(start, 256)
-                found.append(_search_block(projection, k, confidence, leaves, ends, vectors, ids,
-                                           asked[start:start + 256], block["query_id"], block["least"].to_numpy()))
-        return pa.concat_tables(found)
-    return search
+    """Search cells one after the other. The candidates of a cell come first and are
+    held, its queries pass by. All queries of a block take their next leaves together,
+    twice as many each time, so that every leaf is compared by one matrix product."""
+    def indexed(held: list[pa.RecordBatch]):
+        candidates = pa.Table.from_batches(held)
+        vectors = _matrix(candidates["embedding"])
+        leaves = kd_leaves(projection.vectors(vectors), LEAF_ROWS)
+        by_leaf = np.concatenate(leaves.rows)
+        return (leaves, np.cumsum([len(rows) for rows in leaves.rows]), vectors[by_leaf],
+                candidates["ids"].combine_chunks().take(pa.array(by_leaf)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, held, index = None, [], None
+        for batch in batches:
+            cells = batch.column("cell").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(cells)) + 1).tolist(), len(cells)]
+            for begin, end in zip(cuts[:-1], cuts[1:]):
+                if begin == end:
+                    continue
+                if cells[begin] != cell:
+                    cell, held, index = cells[begin], [], None
+                rows = batch.slice(begin, end - begin)
+                first = rows.column("query_id").null_count
+                if first:
+                    held.append(rows.slice(0, first))
+                for start in range(first, len(rows) if held else 0, 256):
+                    index = index or indexed(held)
+                    block = rows.slice(start, 256)
+                    found = _search_block(projection, k, confidence, *index, _matrix(block.column("embedding")),
+                                          block.column("query_id"), block.column("least").to_numpy())
+                    yield from found.combine_chunks().to_batches()
+    return run
 
 
 def _search_block(projection: Projection, k: int, confidence: float, leaves: Boxes, ends: np.ndarray, vectors: np.ndarray,
-                  ids: pa.Array, asked: np.ndarray, query_ids: pa.ChunkedArray, least: np.ndarray) -> pa.Table:
+                  ids: pa.Array, asked: np.ndarray, query_ids: pa.Array, least: np.ndarray) -> pa.Table:
     far = leaves.distances(projection.queries(asked))
     place = far.argsort(axis=1).argsort(axis=1)
     products = np.full((len(asked), len(vectors)), -np.inf)
@@ -173,7 +263,51 @@ def _nearest(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: float = CONFIDENCE) -> DataFrame:
+def _points(projection: Projection):
+    def run(rows: pa.Array) -> pa.Array:
+        points = projection.vectors(_matrix(rows))
+        return pa.FixedSizeListArray.from_arrays(pa.array(points.ravel()), PROJECTED).cast(pa.list_(pa.float64()))
+    return F.arrow_udf(run, "array<double>")("embedding")
+
+
+def _part(projection: Projection, tree: Medians, of_queries: bool = False):
+    def run(rows: pa.Array) -> pa.Array:
+        return pa.array(tree.part((projection.queries if of_queries else projection.vectors)(_matrix(rows))))
+    return F.arrow_udf(run, "long")("embedding")
+
+
+def _median_tree(vectors: DataFrame, count: int, projection: Projection, part_rows: int) -> Medians:
+    """The tree whose leaves hold about ``part_rows`` of the ``count`` vectors.
+
+    Its top comes from at most about ``TOP_PARTS * SAMPLE_PER_PART`` projected vectors. If
+    that isn't enough, each leaf is split further where its own sample lies, and only
+    the medians come back: two dozen bytes for every ``part_rows`` vectors.
+    """
+    parts = math.ceil(count / part_rows)
+    if parts < 2:
+        return Medians.of(np.zeros((1, PROJECTED)), 1)
+
+    def sample(wanted: int) -> DataFrame:
+        draw = F.pmod(F.xxhash64("embedding"), F.lit(1 << 30)) / float(1 << 30)
+        return vectors.where(draw < wanted * SAMPLE_PER_PART / count)
+
+    points = _matrix(sample(min(parts, TOP_PARTS)).select(_points(projection).alias("point")).toArrow()["point"])
+    top = Medians.of(points, len(points) / min(parts, TOP_PARTS))
+    if parts <= TOP_PARTS:
+        return top
+
+    def branch(rows: pa.Table) -> pa.Table:
+        tree = Medians.of(_matrix(rows["point"]), SAMPLE_PER_PART)
+        return pa.table({"leaf": rows["leaf"][:1], "axis": [tree.axis.tolist()], "cut": [tree.cut.tolist()], "child": [tree.child.tolist()]})
+
+    branches = (sample(parts).select(_part(projection, top).alias("leaf"), _points(projection).alias("point"))
+                .groupBy("leaf").applyInArrow(branch, "leaf long, axis array<long>, cut array<double>, child array<long>"))
+    return top.with_branches({row["leaf"]: Medians(*(np.array(row[name]) for name in ("axis", "cut", "child")))
+                              for row in branches.toArrow().to_pylist()})
+
+
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: float = CONFIDENCE,
+                    part_rows: int = PART_ROWS) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` vectors with the largest inner
     product for each query, itself left out, ties to the smaller ``vec_id``.
 
@@ -189,44 +323,43 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, confide
     if not count:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     projection = Projection(np.random.default_rng(1).standard_normal((width + 1, PROJECTED)), longest)
-
-    parts = max(1, math.ceil(count / PART_ROWS))
-    draw = F.pmod(F.xxhash64("embedding"), F.lit(1 << 30)) / float(1 << 30) < 2 * parts * SAMPLE_PER_PART / count
-    sample = distinct.where(draw).select("embedding").toArrow()
-    tops = kd_leaves(projection.vectors(_matrix(sample["embedding"])) if parts > 1 and len(sample) else np.zeros((1, PROJECTED)),
-                     max(1, math.ceil(len(sample) / parts)), whole_space=True)
-
-    def home(of_queries: bool):
-        def part(rows: pa.Array) -> pa.Array:
-            points = (projection.queries if of_queries else projection.vectors)(_matrix(rows))
-            return pa.array(tops.distances(points).argmin(1).astype(np.int32))
-        return F.arrow_udf(part, "int")("embedding")
+    tree = _median_tree(distinct, count, projection, part_rows)
+    indexed = distinct.withColumn("part", _part(projection, tree))
+    limit = chi_square_below(confidence)
 
     def others(rows: pa.Array, least: pa.Array, own: pa.Array) -> pa.Array:
         asked, least = _matrix(rows), least.to_numpy(zero_copy_only=False)
-        reach = projection.squared_distance(asked, np.where(np.isfinite(least), least, 0))
-        near = chi_square(tops.distances(projection.queries(asked)) / np.maximum(reach, 1e-300)[:, None]) < confidence
-        near |= ~np.isfinite(least)[:, None]
-        near[np.arange(len(near)), own.to_numpy()] = False
-        return pa.array([np.flatnonzero(row).tolist() for row in near], pa.list_(pa.int32()))
-
-    asked = queries.select(F.col("vec_id").alias("query_id"), "embedding").withColumn("part", home(True))
-    asked = stored(asked.withColumn("least", F.lit(float("-inf"))), "queries")
-    blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
-    indexed = (distinct.withColumn("part", home(False))
-               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-
-    def run(some: DataFrame) -> DataFrame:
-        dealt = some.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-        return (indexed.groupBy("part", "block").cogroup(dealt.groupBy("part", "block"))
-                .applyInArrow(_search(projection, k, confidence), "query_id long, vec_id long, score double"))
-
-    first = stored(_nearest(run(asked), k), "nearest-at-home")
+        reach = np.where(np.isfinite(least), projection.squared_distance(asked, np.where(np.isfinite(least), least, 0)), np.inf)
+        who, part = tree.parts_within(projection.queries(asked), np.maximum(reach, 1e-300) * limit)
+        other = part != own.to_numpy()[who]
+        who, part = who[other], part[other]
+        order = np.argsort(who, kind="stable")
+        offsets = np.searchsorted(who[order], np.arange(len(asked) + 1))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(part[order]))
+
+    def search(asked: DataFrame) -> DataFrame:
+        """Search the ``parts`` of each query. A part that gets far more queries than
+        most is copied for several tasks; all copies together are no more than the parts."""
+        visits = asked.withColumn("part", F.explode("parts")).drop("parts")
+        load = stored(visits.groupBy("part").count(), "searches-of-parts")
+        total, busy = load.agg(F.sum("count"), F.count("*")).first()
+        blocks = load.select("part", F.ceil(F.col("count") / F.lit(max(SEARCHES, (total or 0) / max(busy, 1)))).cast("int").alias("blocks"))
+        cell = (F.col("part") * F.lit(1 << 31) + F.col("block")).alias("cell")
+        held = (indexed.join(F.broadcast(blocks), "part").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                .select(cell, F.lit(None).cast("long").alias("query_id"), "ids", "embedding", F.lit(None).cast("double").alias("least")))
+        passing = (visits.join(F.broadcast(blocks), "part").withColumn("block", F.pmod(F.xxhash64("query_id"), F.col("blocks")))
+                   .select(cell, "query_id", F.lit(None).cast("array<long>").alias("ids"), "embedding", "least"))
+        return (held.unionByName(passing).repartition("cell").sortWithinPartitions("cell", "query_id")
+                .mapInArrow(_search(projection, k, confidence), "query_id long, vec_id long, score double"))
+
+    asked = stored(queries.select(F.col("vec_id").alias("query_id"), "embedding", F.lit(float("-inf")).alias("least"),
+                                  F.array(_part(projection, tree, of_queries=True)).alias("parts")), "queries")
+    first = stored(_nearest(search(asked), k), "nearest-at-home")
     least = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("least"))
     further = (asked.drop("least").join(least, "query_id", "left")
                .withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
-               .withColumn("part", F.explode(F.arrow_udf(others, "array<int>")("embedding", "least", "part"))))
-    return (_nearest(first.drop("rank").unionByName(run(further)), k)
+               .withColumn("parts", F.arrow_udf(others, "array<long>")("embedding", "least", F.get("parts", F.lit(0)))))
+    return (_nearest(first.drop("rank").unionByName(search(stored(further, "further-parts"))), k)
             .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
 
 
