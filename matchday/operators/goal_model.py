@@ -2,66 +2,78 @@
 
 Model: in season ``s`` the goals team ``i`` scores against ``j`` have mean
 ``base_s * home_s^[i at home] * attack_i * defence_j``. ``attack`` above 1
-scores more than an average team would in the same fixtures; ``defence``
+scores more than an average team would against the same opponents; ``defence``
 above 1 concedes more.
 
-The fit is one proportional-fitting step from a uniform start, which is the
-classic ratio estimator of this multiplicative Poisson model:
+``base_s`` is the mean of away goals per match and ``home_s`` the ratio of home
+to away goals. The strengths are fitted in turns: each attack so that the
+team's goals equal those expected against its opponents' defences, then each
+defence likewise against the attacks. A few turns settle a usual fixture list,
+so a team that meets strong opponents isn't taken for a weak one.
 
-* ``base_s``: away goals per away side in the season;
-* ``home_s``: home goals per home side over ``base_s``;
-* ``attack_i``: goals scored over those an average team would score in the
-  same home/away mix (``sides * base * home^[home]``);
-* ``defence_i``: goals conceded over those an average team would concede.
-
-Everything is a pair of aggregations over match sides, so it scales like
-any other team-season report. Matches of a team against itself carry no
-strength information and are left out.
+Matches are summed once by season, team, opponent and side, and every turn reads
+only those sums. Matches of a team against itself carry no strength information
+and are left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .validation import match_sides
+from ..session import stored
+
+TURNS = 5
+
+
+def _meetings(clean: DataFrame) -> DataFrame:
+    """Matches and goals of each team against each opponent, at home and away."""
+    sides = [F.struct(F.col(f"{own}_team_id").alias("team_id"), F.col(f"{other}_team_id").alias("opponent_id"),
+                      F.lit(own == "home").alias("home"), F.col(f"{own}_score").cast("long").alias("goals"))
+             for own, other in (("home", "away"), ("away", "home"))]
+    return (clean.where(F.col("home_team_id") != F.col("away_team_id")).select("season", F.inline(F.array(*sides)))
+            .groupBy("season", "team_id", "opponent_id", "home")
+            .agg(F.count(F.lit(1)).alias("matches"), F.sum("goals").alias("goals")))
+
 
+def _strength(goals: Column, expected: Column) -> Column:
+    """Goals over expected ones; 1 where none could be expected."""
+    return F.coalesce(F.try_divide(F.sum(goals).cast("double"), F.sum(expected)), F.lit(1.0))
 
-def fit_goal_rates(clean: DataFrame) -> DataFrame:
+
+def fit_goal_rates(clean: DataFrame, turns: int = TURNS) -> DataFrame:
     """Fitted strengths per team and season.
 
     Columns: team_id, season, attack, defence, base_rate, home_factor,
     matches (sides in the fit), goals_for, goals_against.
     """
-    sides = match_sides(clean.where(F.col("home_team_id") != F.col("away_team_id")))
-    home = (F.col("side") == "home")
-    per_season = sides.groupBy("season").agg(
-        F.sum(F.when(~home, F.col("goals_for"))).alias("away_goals"),
-        F.count(F.when(~home, 1)).alias("away_sides"),
-        F.sum(F.when(home, F.col("goals_for"))).alias("home_goals"),
-        F.count(F.when(home, 1)).alias("home_sides"))
-    rates = per_season.select(
-        "season",
-        F.try_divide(F.col("away_goals").cast("double"), F.col("away_sides")).alias("base_rate"),
-        F.try_divide(F.try_divide(F.col("home_goals").cast("double"), F.col("home_sides")),
-                     F.try_divide(F.col("away_goals").cast("double"), F.col("away_sides")))
-        .alias("home_factor"))
-    per_team = sides.groupBy("team_id", "season").agg(
-        F.count(F.lit(1)).alias("matches"),
-        F.count(F.when(home, 1)).alias("home_matches"),
-        F.sum("goals_for").alias("goals_for"),
-        F.sum("goals_against").alias("goals_against"))
-    average_for = (F.col("base_rate") * (F.col("matches") - F.col("home_matches"))
-                   + F.col("base_rate") * F.col("home_factor") * F.col("home_matches"))
-    average_against = (F.col("base_rate") * F.col("home_factor") * (F.col("matches") - F.col("home_matches"))
-                       + F.col("base_rate") * F.col("home_matches"))
-    return per_team.join(rates, "season").select(
-        "team_id", "season",
-        F.try_divide(F.col("goals_for").cast("double"), average_for).alias("attack"),
-        F.try_divide(F.col("goals_against").cast("double"), average_against).alias("defence"),
-        "base_rate", "home_factor",
-        "matches", F.col("goals_for").cast("long").alias("goals_for"),
-        F.col("goals_against").cast("long").alias("goals_against"))
+    meetings = stored(_meetings(clean), "team-meetings")
+
+    def mean_goals(home: bool) -> Column:
+        here = F.col("home") if home else ~F.col("home")
+        return F.try_divide(F.sum(F.when(here, F.col("goals"))).cast("double"), F.sum(F.when(here, F.col("matches"))))
+
+    rates = meetings.groupBy("season").agg(mean_goals(False).alias("base_rate"), mean_goals(True).alias("home_rate"))
+    average = F.col("matches") * F.when(F.col("home"), F.col("home_rate")).otherwise(F.col("base_rate"))
+    expected = stored(meetings.join(rates, "season").groupBy("season", "team_id", "opponent_id")
+                      .agg(F.sum(average).alias("average"), F.sum("goals").alias("goals"), F.sum("matches").alias("matches")),
+                      "average-goals")
+
+    def attacks(defences: DataFrame) -> DataFrame:
+        return (expected.join(defences, ["season", "opponent_id"]).groupBy("season", "team_id")
+                .agg(_strength(F.col("goals"), F.col("average") * F.col("defence")).alias("attack"),
+                     F.sum("matches").alias("matches"), F.sum("goals").alias("goals_for")))
+
+    defences = expected.select("season", "opponent_id").distinct().withColumn("defence", F.lit(1.0))
+    for _ in range(turns):
+        defences = stored(expected.join(attacks(defences).select("season", "team_id", "attack"), ["season", "team_id"])
+                          .groupBy("season", "opponent_id")
+                          .agg(_strength(F.col("goals"), F.col("average") * F.col("attack")).alias("defence"),
+                               F.sum("goals").alias("goals_against")), "defences")
+    return (attacks(defences).join(defences.withColumnRenamed("opponent_id", "team_id"), ["season", "team_id"])
+            .join(rates, "season")
+            .select("team_id", "season", "attack", "defence", "base_rate",
+                    F.try_divide("home_rate", "base_rate").alias("home_factor"), "matches", "goals_for", "goals_against"))
 
 
 def expected_goals(model: DataFrame, fixtures: DataFrame) -> DataFrame:

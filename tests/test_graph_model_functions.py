@@ -101,6 +101,21 @@ def test_goal_model_beats_constant_on_held_out_matches(spark):
     assert 1.1 < fitted[best]["home_factor"] < 1.5
 
 
+def test_goal_model_allows_for_hard_fixture_lists(spark):
+    """P and Q attack equally well, but P mostly meets the team that concedes least."""
+    attack = {"P": 2, "Q": 2, "wall": 1, "sieve": 1}
+    defence = {"P": 1, "Q": 1, "wall": 1, "sieve": 4}
+    played = {("P", "wall"): 9, ("P", "sieve"): 1, ("Q", "wall"): 1, ("Q", "sieve"): 9, ("P", "Q"): 2, ("wall", "sieve"): 2}
+    rows = [(a, b, attack[a] * defence[b], attack[b] * defence[a], 2020)
+            for (one, other), times in played.items() for a, b in ((one, other), (other, one)) for _ in range(times)]
+    rows += [("P", "P", 50, 50, 2020), ("idle", "still", 0, 0, 2021)]
+    fitted = {r["team_id"]: r for r in fit_goal_rates(spark.createDataFrame(rows, CLEAN), turns=12).collect()}
+    assert fitted["P"]["attack"] == pytest.approx(fitted["Q"]["attack"], rel=0.01)
+    assert fitted["sieve"]["defence"] == pytest.approx(4 * fitted["wall"]["defence"], rel=0.01)
+    assert (fitted["P"]["matches"], fitted["P"]["goals_for"], fitted["P"]["goals_against"]) == (24, 18 * 2 + 2 * 8 + 4 * 2, 20 + 8)
+    assert (fitted["idle"]["attack"], fitted["idle"]["defence"]) == (1.0, 1.0)
+
+
 @pytest.mark.parametrize("text,value", [
     ("3", 3), ("+2", 2), ("-1", -1), ("007", 7), ("-0", 0), ("2147483647", 2147483647),
     ("-2147483648", -2147483648), ("2147483648", None), (" 3", None), ("3 ", None), ("3.0", None),
