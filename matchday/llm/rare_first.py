@@ -6,6 +6,9 @@ early in both: what follows it must still hold all that they share. So sets only
 meet at members from the first part of their order, and only if enough follows in
 both. A passage that many texts share comes last, and brings no two of them together
 unless it is enough to link them.
+
+The sets that meet at a very frequent member are dealt into blocks. Each pair of blocks
+is a cell of its own, so no task holds more than two blocks of a member.
 """
 
 from __future__ import annotations
@@ -19,14 +22,17 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 from .grouped import whole_groups
+from .wordhash import mix
 
 #: Members whose frequency every task knows; the others count as rare. This decides
 #: how many sets meet in vain, never which links are found.
 KNOWN = 1_000_000
 #: Pairs that a task looks at in one go.
 PAIRS = 1 << 21
+#: Sets in a block, on average, where a member is so frequent. Each takes 48 bytes.
+BLOCK = 500_000
 
-_MEETING = "shingle long, doc_id long, component long, size long, place long"
+_MEETING = "cell long, doc_id long, component long, size long, place long, block long"
 
 
 def _frequencies(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +45,21 @@ def _frequencies(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return members[order], count[order]
 
 
-def _first_members(members: np.ndarray, counts: np.ndarray, percent: int):
+def _cells(members: np.ndarray, frequency: np.ndarray, ids: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(row, cell, block)``: the cells where each row meets others. A member with a
+    single block is one cell. Else a row is in one cell with each block, and its own
+    block is told where two different ones meet (-1 elsewhere)."""
+    blocks = np.maximum(-(-frequency // block), 1)
+    row = np.repeat(np.arange(len(members)), blocks)
+    other = np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    many = blocks[row]
+    own = (mix(ids.view(np.uint64))[row] % many.astype(np.uint64)).astype(np.int64)
+    pair = np.minimum(own, other) * many + np.maximum(own, other)
+    split = mix(members[row].view(np.uint64) + mix(pair.astype(np.uint64) + np.uint64(1))).view(np.int64)
+    return row, np.where(many > 1, split, members[row]), np.where(own == other, -1, own)
+
+
+def _first_members(members: np.ndarray, counts: np.ndarray, percent: int, block: int):
     """Each set's members up to the last that can be the first common one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,11 +73,14 @@ def _first_members(members: np.ndarray, counts: np.ndarray, percent: int):
             order = np.lexsort((values, frequency, owner))
             place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             early = 100 * (sizes[owner] - place) >= percent * sizes[owner]
-            owner = owner[early]
+            owner, place = owner[early], place[early]
+            ids = batch.column("doc_id").to_numpy()[owner]
+            row, cell, own = _cells(values[order][early], frequency[order][early], ids, block)
+            owner = owner[row]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(values[order][early]), batch.column("doc_id").take(pa.array(owner)),
-                 batch.column("component").take(pa.array(owner)), pa.array(sizes[owner]), pa.array(place[early])],
-                ["shingle", "doc_id", "component", "size", "place"])
+                [pa.array(cell), pa.array(ids[row]), batch.column("component").take(pa.array(owner)),
+                 pa.array(sizes[owner]), pa.array(place[row]), pa.array(own)],
+                ["cell", "doc_id", "component", "size", "place", "block"])
     return run
 
 
@@ -68,11 +91,11 @@ def _meeting(percent: int):
     large component costs no pairs within itself.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "shingle"):
-            shingle, ids, component, size, place = (table.column(i).to_numpy() for i in range(5))
-            new = np.concatenate([[True], shingle[1:] != shingle[:-1]])
+        for table in whole_groups(batches, "cell"):
+            cell, ids, component, size, place, block = (table.column(i).to_numpy() for i in range(6))
+            new = np.concatenate([[True], cell[1:] != cell[:-1]])
             group, starts = np.cumsum(new) - 1, np.flatnonzero(new)
-            middle = (starts + np.append(starts[1:], len(shingle))) // 2
+            middle = (starts + np.append(starts[1:], len(cell))) // 2
             main = component[np.lexsort((component, group))[middle]][group]
             # Rows are sorted by size within a group: possible partners are a range.
             behind = size - place
@@ -92,7 +115,7 @@ def _meeting(percent: int):
                 left = np.repeat(one, many)
                 right = np.arange(len(left)) + np.repeat(first[one] - (np.cumsum(many) - many), many)
                 fits = ((component[left] != component[right]) & ((right > left) | (component[right] == main[right]))
-                        & (size[left] <= longest[right]))
+                        & (size[left] <= longest[right]) & ((block[left] != block[right]) | (block[left] < 0)))
                 pairs = np.sort(np.stack([ids[left[fits]], ids[right[fits]]], 1), axis=1)
                 if len(pairs):
                     yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
@@ -100,15 +123,16 @@ def _meeting(percent: int):
     return run
 
 
-def links_between(sets: DataFrame, percent: int) -> DataFrame:
+def links_between(sets: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
     """``(a, b)``: every link between sets of different components.
 
     ``sets`` has ``doc_id``, ``component`` and ``shingles``, which are distinct. Two
-    sets are linked when they share at least ``percent`` of their union.
+    sets are linked when they share at least ``percent`` of their union. Members that
+    more than ``block`` sets have are searched in blocks of about that many.
     """
     early = sets.select("doc_id", "component", "shingles").mapInArrow(
-        _first_members(*_frequencies(sets), percent), _MEETING)
-    pairs = stored(early.repartition("shingle").sortWithinPartitions("shingle", "size")
+        _first_members(*_frequencies(sets), percent, block), _MEETING)
+    pairs = stored(early.repartition("cell").sortWithinPartitions("cell", "size")
                    .mapInArrow(_meeting(percent), "a long, b long").distinct(), "meeting-pairs")
     one, other = (sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}")) for name in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
