@@ -13,8 +13,9 @@ documents form groups. The join works on a few minwise tokens per document:
   copies of one original link to the original even if they are too far from
   each other.
 * Blocks and further tokens can part a pair that also shares a passage with many
-  others. Whatever was in a dense node is therefore joined once more, exactly, by
-  its rarest shingles; only links between groups not yet connected are sought.
+  others. What was in a dense node in two or more trees is therefore joined once
+  more, exactly, by its rarest shingles; only links between groups not yet connected
+  are sought.
 * Small nodes are compared exhaustively on short sketches. What looks alike is
   then compared on the full shingle sets; only links confirmed there count.
 
@@ -39,8 +40,12 @@ from .grouped import whole_groups
 from .rare_first import links_between
 from .wordhash import mix, shingle_sets, slices
 
-TREES = 10
+TREES = 12
 DEPTH = 4
+#: Trees with a dense node from which a document is also joined exactly. With fewer, the
+#: other trees miss a link at most about twice in a million, however much of both texts is
+#: a passage that many share.
+DENSE_TREES = 2
 SKETCH = 32
 #: Matching sketch positions from which two documents are compared in full. At
 #: a similarity of 0.75, 1 pair in a million has fewer.
@@ -202,7 +207,8 @@ def _central(members: DataFrame) -> DataFrame:
 
 def _leaves(sets: DataFrame, leaf: int) -> tuple[DataFrame, DataFrame | None]:
     """``(path, doc_id, sketch)``: nodes of the trees small enough to compare. And
-    the ``doc_id`` of all documents that were in a larger one, if there are any."""
+    the ``doc_id`` of all documents that were in a larger one in ``DENSE_TREES`` trees,
+    if there are larger ones."""
     nodes = sets.select("doc_id", "sketch", "tokens", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     step: Column = F.xxhash64("tree", F.get("tokens", F.col("tree") * DEPTH))
     nodes = nodes.withColumn("path", step)
@@ -214,7 +220,8 @@ def _leaves(sets: DataFrame, leaf: int) -> tuple[DataFrame, DataFrame | None]:
             return _union([*leaves, nodes]), parted
         leaves.append(nodes.join(crowded, "path", "left_anti"))
         inside = stored(nodes.join(crowded, "path"), "crowded-members")
-        parted = inside.select("doc_id").distinct() if parted is None else parted
+        if parted is None:
+            parted = inside.groupBy("doc_id").count().where(F.col("count") >= DENSE_TREES).select("doc_id")
         blocks = F.ceil(F.col("count") / leaf).cast("int")
         centres = _central(inside).join(crowded, "path").select(
             "doc_id", "sketch", "path", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
