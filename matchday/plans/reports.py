@@ -22,8 +22,10 @@ from ..operators import (
     repair,
     standings,
     team_season,
+    training_table,
     validation,
 )
+from ..operators import title_race as race
 from ..sources.tables import landed_lines, match_rows, team_rows
 from . import incremental
 
@@ -264,6 +266,16 @@ def season_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.season_forecast_backtest(incremental.current_matches(match_rows(spark, tables_dir)))
 
 
+def match_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every match with what both teams had shown before its kick-off."""
+    return training_table.match_training_table(incremental.current_matches(match_rows(spark, tables_dir)))
+
+
+def title_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who led each league season, from when to when, and by how many points."""
+    return race.title_race(incremental.current_matches(match_rows(spark, tables_dir)), team_rows(spark, tables_dir))
+
+
 def repaired_league_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League summary with each match and team counted once, under one name."""
     return repair.repaired_league_summary(match_rows(spark, tables_dir), team_rows(spark, tables_dir))
@@ -277,3 +289,5 @@ def league_report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
 #: Reference SQL (DuckDB) for reports on current matches.
 OVERLAPPING_TEAM_MATCHES_SQL = fixtures.overlapping_team_matches_sql(incremental.CURRENT_MATCHES_SQL)
 TEAM_LONGEST_RUNS_SQL = fixtures.team_longest_runs_sql(incremental.CURRENT_MATCHES_SQL)
+MATCH_TRAINING_TABLE_SQL = training_table.match_training_table_sql(incremental.CURRENT_MATCHES_SQL)
+TITLE_RACE_SQL = race.title_race_sql(incremental.CURRENT_MATCHES_SQL)
