@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
+from matchday.functions import packed_id, unpacked_id
 from matchday.operators.training_table import match_training_table
 from matchday.plans import reports
 from tests.oracle import assert_same_rows
@@ -55,3 +57,21 @@ def test_training_rows_equal_a_plain_loop_and_know_nothing_later(spark):
     touched = [m for m in got if got[m] != after[m]]
     assert changed[0] in touched and all(m == changed[0] or got[m]["kickoff"].astimezone(dt.timezone.utc) > changed[6] for m in touched)
     assert match_training_table(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def _shuffle_keys(df):
+    """The keys of every shuffle in the plan."""
+    return re.findall(r"Exchange hashpartitioning\((.*)", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_training_rows_take_few_shuffles(spark, tables):
+    assert len(_shuffle_keys(reports.match_training_table(spark, tables["sf0.001"]))) <= 12
+
+
+def test_packed_ids_give_back_any_text(spark):
+    uuid = "0f5cf38c-258f-49a1-888a-2b19355c2e7d"
+    texts = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), f" {uuid}", "", "T1", "Köln", "\x01", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "id string").select("id", packed_id("id").alias("p"))
+    got = rows.select("id", "p", unpacked_id("p").alias("back")).collect()
+    assert [r["back"] for r in got] == texts
+    assert len({None if r["p"] is None else bytes(r["p"]) for r in got}) == len(texts) and len(got[0]["p"]) == 17
