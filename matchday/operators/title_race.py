@@ -1,7 +1,8 @@
 """Who led each league season, from when to when, and by how many points.
 
-A match counts in every league that lists both of its teams. Results are summed by team
-and day first, so what follows grows with teams and days of a season, not with matches.
+A match counts in every league that lists both of its teams. The results of a league
+season are brought together once, and its tables of every match day are made in place:
+with all days written out they are many times larger than the results.
 """
 
 from __future__ import annotations
@@ -9,16 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import packed_id, unpacked_id
 from .match_stats import team_leagues
 from .training_table import between_teams, points_of
 
+#: Parts for each usual one, as the tables of all match days have to be sorted in place.
+PARTS = 4
+
 
 def league_matches(matches: DataFrame, teams: DataFrame) -> DataFrame:
-    """Matches between two teams, once for each league that lists both."""
-    listed = team_leagues(teams)
+    """Matches between two teams, once for each league that lists both, with packed team ids."""
+    listed = team_leagues(teams).withColumn("team_id", packed_id("team_id"))
     home = listed.select(F.col("team_id").alias("home_team_id"), "league")
     away = listed.select(F.col("team_id").alias("away_team_id"), "league")
-    return between_teams(matches).join(home, "home_team_id").join(away, ["away_team_id", "league"])
+    packed = between_teams(matches).withColumns({c: packed_id(c) for c in ("home_team_id", "away_team_id")})
+    return packed.join(home, "home_team_id").join(away, ["away_team_id", "league"])
 
 
 def title_race(matches: DataFrame, teams: DataFrame) -> DataFrame:
@@ -36,17 +42,19 @@ def title_race(matches: DataFrame, teams: DataFrame) -> DataFrame:
         return F.struct(F.col(f"{name}_team_id").alias("team_id"), points_of(scored, conceded).alias("points"),
                         (scored - conceded).alias("difference"), scored.alias("goals"))
     results = (league_matches(matches, teams)
-               .select(*season, F.to_date("kickoff").alias("day"), F.explode(F.array(side("home", "away"), side("away", "home"))).alias("s"))
-               .groupBy(*season, "day", F.col("s.team_id").alias("team_id"))
-               .agg(*[F.sum(f"s.{c}").alias(c) for c in ("points", "difference", "goals")]))
-    days = results.select(*season, "day").distinct()
-    last = days.groupBy(*season).agg(F.max("day").alias("last"))
-    # A team's standing holds until the day before its next match.
+               .select(*season, F.to_date("kickoff").alias("day"), F.inline(F.array(side("home", "away"), side("away", "home"))))
+               .repartition(PARTS * int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions")), *season)
+               .groupBy(*season, "day", "team_id")
+               .agg(*[F.sum(c).alias(c) for c in ("points", "difference", "goals")]))
+    # A team's standing holds until its next match.
     history = Window.partitionBy(*season, "team_id").orderBy("day")
-    until = F.coalesce(F.date_sub(F.lead("day").over(history), 1), F.col("last"))
-    sums = [F.sum(c).over(history).alias(c) for c in ("points", "difference", "goals")]
-    standing = (results.join(last, season).select(*season, "team_id", *sums, F.sequence("day", until).alias("days"))
-                .withColumn("day", F.explode("days")).drop("days").join(days, [*season, "day"]))
+    standing = results.select(*season, "team_id", "day", F.lead("day").over(history).alias("next"),
+                              *[F.sum(c).over(history).alias(c) for c in ("points", "difference", "goals")])
+    # Every row has points. Asking for them keeps this step behind the sort by team, which then has no lists to move.
+    match_days = F.collect_set(F.when(F.col("points").isNotNull(), F.col("day"))).over(Window.partitionBy(*season))
+    held = F.filter("match_days", lambda d: (d >= F.col("day")) & (F.col("next").isNull() | (d < F.col("next"))))
+    standing = (standing.withColumn("match_days", match_days)
+                .select(*season, F.explode(held).alias("day"), unpacked_id("team_id").alias("team_id"), "points", "difference", "goals"))
     table = Window.partitionBy(*season, "day").orderBy(F.desc("points"), F.desc("difference"), F.desc("goals"), "team_id")
     top = standing.withColumn("place", F.row_number().over(table)).where("place <= 2").groupBy(*season, "day").agg(
         F.max(F.when(F.col("place") == 1, F.col("team_id"))).alias("team_id"),

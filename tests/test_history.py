@@ -64,6 +64,11 @@ def _shuffle_keys(df):
     return re.findall(r"Exchange hashpartitioning\((.*)", df._jdf.queryExecution().executedPlan().toString())
 
 
+def test_tables_of_every_match_day_are_not_shuffled(spark, tables):
+    keys = _shuffle_keys(reports.title_race(spark, tables["sf0.001"]))
+    assert keys and not [k for k in keys if "day#" in k]
+
+
 def test_training_rows_take_few_shuffles(spark, tables):
     assert len(_shuffle_keys(reports.match_training_table(spark, tables["sf0.001"]))) <= 12
 
