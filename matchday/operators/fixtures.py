@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import packed_id, unpacked_id
+from ..session import stored
+
 #: Days of kick-offs that one window holds.
 PERIOD_DAYS = 90
 
@@ -49,25 +52,26 @@ def team_longest_runs(matches: DataFrame) -> DataFrame:
     team against itself and the empty team id are left out.
     """
     def side(team: str, scored: str, conceded: str):
-        return F.struct(F.col(team).alias("team_id"), (F.col(scored) > F.col(conceded)).alias("won"),
+        return F.struct(packed_id(team).alias("team_id"), (F.col(scored) > F.col(conceded)).alias("won"),
                         (F.col(scored) >= F.col(conceded)).alias("unbeaten"))
-    played = matches.where("home_team_id <> away_team_id").select("match_id", "kickoff", F.explode(F.array(
-        side("home_team_id", "home_score", "away_score"), side("away_team_id", "away_score", "home_score"))).alias("s")
-    ).select("match_id", "kickoff", "s.*").where("team_id <> ''")
-    period = F.floor(F.unix_seconds("kickoff") / (PERIOD_DAYS * 86400))
+    period = F.floor(F.unix_seconds("kickoff") / (PERIOD_DAYS * 86400)).alias("period")
+    played = (matches.where("home_team_id <> away_team_id").select(packed_id("match_id").alias("match"), "kickoff", period, F.inline(F.array(
+        side("home_team_id", "home_score", "away_score"), side("away_team_id", "away_score", "home_score"))))
+        .where(F.col("team_id") != packed_id(F.lit(""))).repartition("team_id", "period").withColumn("match_id", unpacked_id("match")))
     # Between two matches that end a run, all others have seen the same number of them.
     ordered = (Window.partitionBy("team_id", "period").orderBy("kickoff", "match_id")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = played.withColumn("period", period).select(
+    numbered = played.select(
         "team_id", "period", "kickoff",
         *[F.count(F.when(~F.col(c), 1)).over(ordered).alias(f"ends_{c}") for c in ("won", "unbeaten")], "won", "unbeaten")
     kinds = F.explode(F.array(
         F.struct(F.lit("winning").alias("run_type"), F.col("ends_won").alias("ends"), F.col("won").alias("inside")),
         F.struct(F.lit("unbeaten").alias("run_type"), F.col("ends_unbeaten").alias("ends"), F.col("unbeaten").alias("inside"))))
-    pieces = (numbered.select("team_id", "period", "kickoff", kinds.alias("k")).select("team_id", "period", "kickoff", "k.*")
+    # Stored, as the numbers of ends and the runs themselves are both read from them.
+    pieces = stored(numbered.select("team_id", "period", "kickoff", kinds.alias("k")).select("team_id", "period", "kickoff", "k.*")
               .groupBy("team_id", "run_type", "period", "ends")
               .agg(F.count(F.when(F.col("inside"), 1)).alias("length"), F.min(F.when(F.col("inside"), F.col("kickoff"))).alias("first"),
-                   F.max(F.when(F.col("inside"), F.col("kickoff"))).alias("last")))
+                   F.max(F.when(F.col("inside"), F.col("kickoff"))).alias("last")), "run-pieces")
     # Add the ends of all earlier periods, so that a run has one number in all of its periods.
     totals = pieces.groupBy("team_id", "run_type", "period").agg(F.max("ends").alias("ends_there"))
     before = Window.partitionBy("team_id", "run_type").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
@@ -76,7 +80,7 @@ def team_longest_runs(matches: DataFrame) -> DataFrame:
             .groupBy("team_id", "run_type", (F.col("earlier") + F.col("ends")).alias("run"))
             .agg(F.sum("length").alias("length"), F.min("first").alias("first"), F.max("last").alias("last")))
     best = runs.groupBy("team_id", "run_type").agg(F.min(F.struct((-F.col("length")).alias("rank"), "run", "first", "last")).alias("b"))
-    return best.select("team_id", "run_type", (-F.col("b.rank")).alias("length"), F.col("b.first").alias("first_kickoff"),
+    return best.select(unpacked_id("team_id").alias("team_id"), "run_type", (-F.col("b.rank")).alias("length"), F.col("b.first").alias("first_kickoff"),
                        F.col("b.last").alias("last_kickoff"))
 
 

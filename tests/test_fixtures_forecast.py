@@ -115,3 +115,8 @@ def test_every_match_side_is_accounted_for(spark, tables):
         account = reports.league_report_reconciliation(spark, tables[name]).groupBy().sum("sides", "report_sides").first()
         assert account[0] == 2 * match_rows(spark, tables[name]).count()
         assert account[1] == reports.team_season_ranking(spark, tables[name]).groupBy().sum("matches_played").first()[0]
+
+
+def test_runs_are_put_together_without_reading_matches_again(spark, tables):
+    files = reports.team_longest_runs(spark, tables["sf0.001"]).inputFiles()
+    assert files and not [f for f in files if "match_csv" in f]
