@@ -11,34 +11,39 @@ team's goals equal those expected against its opponents' defences, then each
 defence likewise against the attacks. A few turns settle a usual fixture list,
 so a team that meets strong opponents isn't taken for a weak one.
 
-Matches are summed once by season, team, opponent and side, and every turn reads
-only those sums. Matches of a team against itself carry no strength information
-and are left out.
+Matches are summed once by season and pair of teams. Each team of a season then gets a
+number, and the sums lie with the team they belong to, so that a turn moves no more than
+one number for each opponent of each team. Matches of a team against itself carry no
+strength information and are left out.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import packed_id, unpacked_id
 from ..session import stored
 
 TURNS = 5
 
 
-def _meetings(clean: DataFrame) -> DataFrame:
-    """Matches and goals of each team against each opponent, at home and away."""
-    sides = [F.struct(F.col(f"{own}_team_id").alias("team_id"), F.col(f"{other}_team_id").alias("opponent_id"),
-                      F.lit(own == "home").alias("home"), F.col(f"{own}_score").cast("long").alias("goals"))
-             for own, other in (("home", "away"), ("away", "home"))]
-    return (clean.where(F.col("home_team_id") != F.col("away_team_id")).select("season", F.inline(F.array(*sides)))
-            .groupBy("season", "team_id", "opponent_id", "home")
-            .agg(F.count(F.lit(1)).alias("matches"), F.sum("goals").alias("goals")))
+def _pairs(played: DataFrame) -> DataFrame:
+    """Per season and pair of teams: matches at the ground of each, goals of each, and home goals."""
+    at_one = F.col("home") < F.col("away")
+    goals = [F.col(c).cast("long") for c in ("home_score", "away_score")]
+    return (played.select("season", F.least("home", "away").alias("one"), F.greatest("home", "away").alias("other"), at_one.alias("at_one"),
+                          F.when(at_one, goals[0]).otherwise(goals[1]).alias("one_goals"),
+                          F.when(at_one, goals[1]).otherwise(goals[0]).alias("other_goals"), goals[0].alias("home_goals"))
+            .groupBy("season", "one", "other")
+            .agg(F.count(F.when(F.col("at_one"), 1)).alias("at_one"), F.count(F.when(~F.col("at_one"), 1)).alias("at_other"),
+                 *[F.sum(c).alias(c) for c in ("one_goals", "other_goals", "home_goals")]))
 
 
-def _strength(goals: Column, expected: Column) -> Column:
+def _strength(goals: str, expected: Column) -> Column:
     """Goals over expected ones; 1 where none could be expected."""
-    return F.coalesce(F.try_divide(F.sum(goals).cast("double"), F.sum(expected)), F.lit(1.0))
+    return F.coalesce(F.try_divide(F.col(goals).cast("double"), expected), F.lit(1.0))
 
 
 def fit_goal_rates(clean: DataFrame, turns: int = TURNS) -> DataFrame:
@@ -47,32 +52,50 @@ def fit_goal_rates(clean: DataFrame, turns: int = TURNS) -> DataFrame:
     Columns: team_id, season, attack, defence, base_rate, home_factor,
     matches (sides in the fit), goals_for, goals_against.
     """
-    meetings = stored(_meetings(clean), "team-meetings")
-
-    def mean_goals(home: bool) -> Column:
-        here = F.col("home") if home else ~F.col("home")
-        return F.try_divide(F.sum(F.when(here, F.col("goals"))).cast("double"), F.sum(F.when(here, F.col("matches"))))
-
-    rates = meetings.groupBy("season").agg(mean_goals(False).alias("base_rate"), mean_goals(True).alias("home_rate"))
-    average = F.col("matches") * F.when(F.col("home"), F.col("home_rate")).otherwise(F.col("base_rate"))
-    expected = stored(meetings.join(rates, "season").groupBy("season", "team_id", "opponent_id")
-                      .agg(F.sum(average).alias("average"), F.sum("goals").alias("goals"), F.sum("matches").alias("matches")),
-                      "average-goals")
-
-    def attacks(defences: DataFrame) -> DataFrame:
-        return (expected.join(defences, ["season", "opponent_id"]).groupBy("season", "team_id")
-                .agg(_strength(F.col("goals"), F.col("average") * F.col("defence")).alias("attack"),
-                     F.sum("matches").alias("matches"), F.sum("goals").alias("goals_for")))
-
-    defences = expected.select("season", "opponent_id").distinct().withColumn("defence", F.lit(1.0))
-    for _ in range(turns):
-        defences = stored(expected.join(attacks(defences).select("season", "team_id", "attack"), ["season", "team_id"])
-                          .groupBy("season", "opponent_id")
-                          .agg(_strength(F.col("goals"), F.col("average") * F.col("attack")).alias("defence"),
-                               F.sum("goals").alias("goals_against")), "defences")
-    return (attacks(defences).join(defences.withColumnRenamed("opponent_id", "team_id"), ["season", "team_id"])
-            .join(rates, "season")
-            .select("team_id", "season", "attack", "defence", "base_rate",
+    played = (clean.where((F.col("home_team_id") != F.col("away_team_id")) & F.col("season").isNotNull())
+              .select("season", packed_id("home_team_id").alias("home"), packed_id("away_team_id").alias("away"), "home_score", "away_score"))
+    pairs = stored(_pairs(played), "team-pairs")
+    numbers = stored(played.select("season", F.explode(F.array("home", "away")).alias("id")).distinct()
+                     .withColumn("team", F.monotonically_increasing_id()), "team-numbers")
+    matches, home_goals = F.sum(F.col("at_one") + F.col("at_other")), F.sum("home_goals")
+    rates = stored(pairs.groupBy("season").agg(
+        ((F.sum(F.col("one_goals") + F.col("other_goals")) - home_goals).cast("double") / matches).alias("base_rate"),
+        (home_goals.cast("double") / matches).alias("home_rate")), "season-rates")
+
+    def average(at_home: str, away: str) -> Column:
+        return F.col(at_home) * F.col("home_rate") + F.col(away) * F.col("base_rate")
+
+    def side(team: str, opponent: str) -> Column:
+        """What an average team would score and concede in its place, beside its real goals."""
+        return F.struct(F.col(f"{team}_team").alias("team"), F.col(f"{opponent}_team").alias("opponent"),
+                        average(f"at_{team}", f"at_{opponent}").alias("scored"), average(f"at_{opponent}", f"at_{team}").alias("conceded"),
+                        F.col(f"{team}_goals").alias("goals_for"), F.col(f"{opponent}_goals").alias("goals_against"),
+                        (F.col("at_one") + F.col("at_other")).alias("matches"))
+
+    numbered = pairs.join(F.broadcast(rates), "season")
+    for team in ("one", "other"):
+        numbered = numbered.join(numbers.select("season", F.col("id").alias(team), F.col("team").alias(f"{team}_team")), ["season", team]).drop(team)
+    parts = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Kept as dealt out by team: so only the strengths come to the sums, not the sums to the strengths.
+    meetings = numbered.select(F.inline(F.array(side("one", "other"), side("other", "one")))).repartition(parts, "team").persist(StorageLevel.DISK_ONLY)
+    try:
+        totals = stored(meetings.groupBy("team").agg(*[F.sum(c).alias(c) for c in ("scored", "goals_for", "goals_against", "matches")]), "team-totals")
+
+        def fitted(strengths: DataFrame, average_goals: str, goals: str) -> DataFrame:
+            """Strengths that bring the expected goals of each team's matches to its real ones."""
+            expected = (meetings.join(strengths, "team").groupBy(F.col("opponent").alias("team"))
+                        .agg(F.sum(F.col(average_goals) * F.col("strength")).alias("expected")))
+            return totals.join(expected, "team").select("team", _strength(goals, F.col("expected")).alias("strength"))
+
+        attacks = totals.select("team", _strength("goals_for", F.col("scored")).alias("strength"))
+        for _ in range(turns):
+            defences = stored(fitted(attacks, "scored", "goals_against"), "defences")
+            attacks = stored(fitted(defences, "conceded", "goals_for"), "attacks")
+    finally:
+        meetings.unpersist()
+    return (numbers.join(totals.drop("scored"), "team").join(attacks.withColumnRenamed("strength", "attack"), "team")
+            .join(defences.withColumnRenamed("strength", "defence"), "team").join(F.broadcast(rates), "season")
+            .select(unpacked_id("id").alias("team_id"), "season", "attack", "defence", "base_rate",
                     F.try_divide("home_rate", "base_rate").alias("home_factor"), "matches", "goals_for", "goals_against"))
 
 

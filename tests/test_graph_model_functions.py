@@ -116,6 +116,16 @@ def test_goal_model_allows_for_hard_fixture_lists(spark):
     assert (fitted["idle"]["attack"], fitted["idle"]["defence"]) == (1.0, 1.0)
 
 
+def test_goal_model_turns_store_numbers_instead_of_names(spark, tmp_path, monkeypatch):
+    from matchday import session
+    monkeypatch.setattr(session, "checkpoint_root", lambda _: str(tmp_path))
+    rows = [("A", "B", 2, 1, 2020), ("B", "C", 0, 0, 2020), ("C", "A", 1, 3, 2020)]
+    assert fit_goal_rates(spark.createDataFrame(rows, CLEAN)).count() == 3
+    turns = list(tmp_path.glob("defences-*"))
+    assert len(turns) == 5
+    assert {kind for turn in turns for _, kind in spark.read.parquet(str(turn)).dtypes} <= {"bigint", "double"}
+
+
 @pytest.mark.parametrize("text,value", [
     ("3", 3), ("+2", 2), ("-1", -1), ("007", 7), ("-0", 0), ("2147483647", 2147483647),
     ("-2147483648", -2147483648), ("2147483648", None), (" 3", None), ("3 ", None), ("3.0", None),
