@@ -273,3 +273,10 @@ def test_league_summary_does_not_depend_on_partitioning(spark, tables):
     base = summary(raw)
     assert summary(raw.repartition(13)) == base
     assert summary(raw.repartition(3, "home_team_id").sortWithinPartitions("date")) == base
+
+
+def test_match_lines_are_split_before_rows_are_filtered(spark, job_input):
+    accepted = clean_matches(read_match_files(spark, f"{job_input}/datasource1"), keep=())
+    assert accepted.count() == 6
+    above, _, below = accepted._jdf.queryExecution().executedPlan().toString().partition("MapInArrow")
+    assert "split(" in below and "split(" not in above
