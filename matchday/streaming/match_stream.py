@@ -5,19 +5,19 @@ stored match table: seven text fields, ``src_file``, ``line_no`` and
 ``loaded_at``), taken oldest first by file time, every row of a file in
 the same micro-batch.
 
-* :func:`start_team_season_stream` keeps goal sums and counts per team and
-  season in Spark's state store and merges each batch's changed keys into
-  a versioned team-season table.
+* :func:`start_team_season_stream` adds each batch's goal sums and counts per
+  team and season to a versioned team-season table.
 * :func:`start_league_summary_stream` does the same and rewrites the league
   summary from the merged team-season table, joined to a static team table.
 * :func:`start_load_day_counts` counts files, rows and accepted rows per
-  UTC landing day, with the load time as event time.
+  UTC landing day and emits a day once a later one has landed.
 * :func:`start_weekly_goals` sums goals per league and kick-off week, with a
   lateness watermark on kick-off time: rows that arrive after it are dropped.
 
 All progress lives in the checkpoint folder, so a stopped job resumes where
 it stopped; batch outputs are written by batch id, so a replayed batch
-rewrites the same version.
+rewrites the same version. The tables are their own state: a version is made of the
+one before it and the new rows.
 """
 
 from __future__ import annotations
@@ -88,6 +88,18 @@ def merge_keyed_updates(spark: SparkSession, table: VersionedTable, updates: Dat
     return table.read(batch_id)
 
 
+def merge_team_seasons(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+    """Write version ``batch_id``: the previous version with the matches and goals of
+    ``rows`` added, in one aggregation. The number of files follows the size of the table."""
+    totals = match_sides(clean_matches(rows, keep=())).select(
+        *TEAM_SEASON_KEYS, F.lit(1).cast("long").alias("matches"), F.col("goals_for").cast("long").alias("goals"))
+    previous = table.latest(before=batch_id)
+    if previous is not None:
+        totals = table.read(previous).unionByName(totals)
+    table.write(totals.groupBy(*TEAM_SEASON_KEYS).agg(
+        F.sum("matches").alias("matches"), F.sum("goals").alias("goals")), batch_id)
+
+
 def team_season_view(state: DataFrame) -> DataFrame:
     """Stage-one columns from stored (matches, goals) per team and season."""
     return state.select(
@@ -102,10 +114,9 @@ def start_team_season_stream(spark: SparkSession, rows: DataFrame, table_folder:
     table = VersionedTable(spark, table_folder)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed_updates(spark, table, batch, TEAM_SEASON_KEYS, batch_id)
+        merge_team_seasons(table, batch, batch_id)
 
-    writer = team_season_state(rows).writeStream.outputMode("update").foreachBatch(merge)
-    return _start(writer, checkpoint_folder, once, processing_time)
+    return _start(rows.writeStream.foreachBatch(merge), checkpoint_folder, once, processing_time)
 
 
 def read_team_season_table(spark: SparkSession, table_folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from matchday.operators.team_season import team_season_stats
 from matchday.operators.validation import clean_matches
@@ -171,6 +172,26 @@ def test_streaming_team_season_and_league_equal_batch_across_restarts(spark, wor
         _sorted(want, ["league", "total_matches", "teams_ranking"])
 
 
+def _files_below(folder):
+    return sum(len(files) for _, _, files in os.walk(folder))
+
+
+@pytest.fixture()
+def many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_small_team_season_batches_write_few_files(spark, workdir, many_partitions):
+    _write_row_files(f"{workdir}/rows", ROWS)
+    rows = match_stream.match_row_stream(spark, f"{workdir}/rows", 1)
+    match_stream.start_team_season_stream(spark, rows, f"{workdir}/out/table", f"{workdir}/out/ck",
+                                          once=True).awaitTermination()
+    assert _files_below(f"{workdir}/out") < 120
+
+
 def test_load_day_counts_stream_equals_batch(spark, workdir):
     src = f"{workdir}/rows"
     _write_row_files(src, ROWS)
