@@ -58,13 +58,6 @@ def _start(writer, checkpoint_folder: str, once: bool, processing_time: str) ->
     return writer.start()
 
 
-def team_season_state(rows: DataFrame) -> DataFrame:
-    """Running (matches, goals) per team and season over a stream of match rows."""
-    sides = match_sides(clean_matches(rows, keep=()))
-    return sides.groupBy(*TEAM_SEASON_KEYS).agg(
-        F.count(F.lit(1)).alias("matches"), F.sum("goals_for").alias("goals"))
-
-
 def merge_keyed_updates(spark: SparkSession, table: VersionedTable, updates: DataFrame,
                         keys: tuple[str, ...], batch_id: int) -> DataFrame | None:
     """Write version ``batch_id``: the previous version with ``updates`` replacing its keys.
@@ -126,18 +119,16 @@ def read_team_season_table(spark: SparkSession, table_folder: str) -> DataFrame:
 def start_league_summary_stream(spark: SparkSession, rows: DataFrame, teams: DataFrame,
                                 table_folder: str, league_folder: str, checkpoint_folder: str,
                                 once: bool = False, processing_time: str = "1 minute") -> StreamingQuery:
-    """Keep team-season state across batches and rewrite the league table after each."""
+    """Keep team-season totals across batches and rewrite the league table after each."""
     table = VersionedTable(spark, table_folder)
     leagues = VersionedTable(spark, league_folder)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_keyed_updates(spark, table, batch, TEAM_SEASON_KEYS, batch_id)
-        if merged is not None:
-            joined = league.league_team_seasons(team_season_view(merged), teams)
-            leagues.write(league.league_summary(joined), batch_id)
+        merge_team_seasons(table, batch, batch_id)
+        joined = league.league_team_seasons(team_season_view(table.read(batch_id)), teams)
+        leagues.write(league.league_summary(joined), batch_id)
 
-    writer = team_season_state(rows).writeStream.outputMode("update").foreachBatch(merge)
-    return _start(writer, checkpoint_folder, once, processing_time)
+    return _start(rows.writeStream.foreachBatch(merge), checkpoint_folder, once, processing_time)
 
 
 def read_league_table(spark: SparkSession, league_folder: str) -> DataFrame:
