@@ -58,29 +58,6 @@ def _start(writer, checkpoint_folder: str, once: bool, processing_time: str) ->
     return writer.start()
 
 
-def merge_keyed_updates(spark: SparkSession, table: VersionedTable, updates: DataFrame,
-                        keys: tuple[str, ...], batch_id: int) -> DataFrame | None:
-    """Write version ``batch_id``: the previous version with ``updates`` replacing its keys.
-
-    The batch is persisted while it is used, so the stateful step that
-    produced it runs once per batch.
-    """
-    previous_version = table.latest(before=batch_id)
-    updates = updates.persist()
-    try:
-        if updates.isEmpty():
-            return None
-        if previous_version is None:
-            merged = updates
-        else:
-            previous = table.read(previous_version)
-            merged = previous.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-        table.write(merged, batch_id)
-    finally:
-        updates.unpersist()
-    return table.read(batch_id)
-
-
 def merge_team_seasons(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
     """Write version ``batch_id``: the previous version with the matches and goals of
     ``rows`` added, in one aggregation. The number of files follows the size of the table."""
@@ -135,22 +112,33 @@ def read_league_table(spark: SparkSession, league_folder: str) -> DataFrame:
     return VersionedTable(spark, league_folder).read()
 
 
-def load_day_state(rows: DataFrame) -> DataFrame:
-    """Per UTC landing day: distinct files, rows and accepted rows, by event time.
+def merge_load_days(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+    """Write version ``batch_id``: the previous version with the counts of ``rows`` added.
 
-    The day's file names are kept as a set in state, which is bounded by the
-    files landing in a day, not by rows. The watermark has no delay because
-    files land in load-time order; state of a day is dropped once a later
-    day has arrived.
+    A day that can still gain rows has one row per file, so that a file which arrives in
+    several batches counts once. Days before the latest one of the previous version are
+    closed: they shrink to one row each, and rows that still arrive for them are dropped.
     """
-    validated = with_validation(rows.select("src_file", "loaded_at", "home_score", "away_score", "date"))
-    return (validated.withWatermark("loaded_at", "0 seconds")
-            .groupBy(F.window("loaded_at", "1 day"))
-            .agg(F.collect_set("src_file").alias("file_set"),
-                 F.count(F.lit(1)).alias("rows"),
-                 F.count(F.when(F.col("_reason").isNull(), 1)).alias("accepted"))
-            .select(utc_date(F.col("window.start")).alias("day"),
-                    F.size("file_set").cast("long").alias("files"), "rows", "accepted"))
+    counts = with_validation(rows.select("src_file", "loaded_at", "home_score", "away_score", "date")).select(
+        utc_date("loaded_at").alias("day"), "src_file", F.col("src_file").isNotNull().cast("long").alias("files"),
+        F.lit(1).cast("long").alias("rows"), F.col("_reason").isNull().cast("long").alias("accepted")
+    ).where(F.col("day").isNotNull())
+    files = F.max("files")
+    previous = table.latest(before=batch_id)
+    known = None if previous is None else table.read(previous)
+    last = None if known is None else known.agg(F.max("day")).first()[0]
+    if last is not None:
+        closed = F.col("day") < F.lit(last)
+        known = known.withColumn("src_file", F.when(~closed, F.col("src_file")))
+        counts = known.unionByName(counts.where(~closed))
+        files = F.when(closed, F.sum("files")).otherwise(files)
+    table.write(counts.groupBy("day", "src_file").agg(
+        files.alias("files"), F.sum("rows").alias("rows"), F.sum("accepted").alias("accepted")), batch_id)
+
+
+def load_day_view(stored: DataFrame) -> DataFrame:
+    """One row per landing day from a version written by :func:`merge_load_days`."""
+    return stored.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("files", "rows", "accepted")])
 
 
 def _batches_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
@@ -171,7 +159,7 @@ def _batches_before(spark: SparkSession, folder: str, batch_id: int) -> DataFram
 def start_load_day_counts(spark: SparkSession, rows: DataFrame, table_folder: str,
                           checkpoint_folder: str, closed_folder: str | None = None, once: bool = False,
                           processing_time: str = "1 minute") -> StreamingQuery:
-    """Maintain per-day landing counts in a versioned table keyed by day.
+    """Maintain per-day landing counts in a versioned table; see :func:`read_load_day_counts`.
 
     With ``closed_folder``, each day is also emitted there exactly once, in
     the batch whose rows close its window (a later day has landed). A
@@ -181,9 +169,10 @@ def start_load_day_counts(spark: SparkSession, rows: DataFrame, table_folder: st
     table = VersionedTable(spark, table_folder)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_keyed_updates(spark, table, batch, ("day",), batch_id)
-        if merged is None or closed_folder is None:
+        merge_load_days(table, batch, batch_id)
+        if closed_folder is None:
             return
+        merged = load_day_view(table.read(batch_id))
         last_day = merged.agg(F.max("day")).first()[0]
         newly = merged.where(F.col("day") < F.lit(last_day))
         earlier = _batches_before(spark, closed_folder, batch_id)
@@ -191,8 +180,7 @@ def start_load_day_counts(spark: SparkSession, rows: DataFrame, table_folder: st
             newly = newly.join(earlier.select("day"), "day", "left_anti")
         newly.write.mode("overwrite").parquet(f"{closed_folder}/batch={batch_id}")
 
-    writer = load_day_state(rows).writeStream.outputMode("update").foreachBatch(merge)
-    return _start(writer, checkpoint_folder, once, processing_time)
+    return _start(rows.writeStream.foreachBatch(merge), checkpoint_folder, once, processing_time)
 
 
 def read_closed_load_days(spark: SparkSession, closed_folder: str) -> DataFrame:
@@ -201,7 +189,7 @@ def read_closed_load_days(spark: SparkSession, closed_folder: str) -> DataFrame:
 
 
 def read_load_day_counts(spark: SparkSession, table_folder: str) -> DataFrame:
-    return VersionedTable(spark, table_folder).read().select("day", "files", "rows", "accepted")
+    return load_day_view(VersionedTable(spark, table_folder).read())
 
 
 def weekly_goals(rows: DataFrame, teams: DataFrame, lateness: str = "14 days") -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 from matchday.operators.team_season import team_season_stats
 from matchday.operators.validation import clean_matches
 from matchday.plans import incremental
+from matchday.sources.versioned import VersionedTable
 from matchday.streaming import landing_ingest, match_stream
 
 COLUMNS = ["match_id", "home_team_id", "away_team_id", "home_score", "away_score", "date",
@@ -192,6 +193,22 @@ def test_small_team_season_batches_write_few_files(spark, workdir, many_partitio
     assert _files_below(f"{workdir}/out") < 120
 
 
+def test_small_load_day_batches_write_few_files(spark, workdir, many_partitions):
+    _write_row_files(f"{workdir}/rows", ROWS)
+    rows = match_stream.match_row_stream(spark, f"{workdir}/rows", 1)
+    match_stream.start_load_day_counts(spark, rows, f"{workdir}/out/table", f"{workdir}/out/ck",
+                                       f"{workdir}/out/closed", once=True).awaitTermination()
+    assert _files_below(f"{workdir}/out") < 120
+
+
+def test_a_file_that_arrives_in_two_batches_counts_once(spark, workdir):
+    table = VersionedTable(spark, workdir)
+    for batch_id, part in enumerate((ROWS[3:4], ROWS[4:7], ROWS[7:])):
+        match_stream.merge_load_days(table, rows_df(spark, part), batch_id)
+    want = [(dt.date(2018, 3, 9), 1, 3, 3), (dt.date(2018, 9, 3), 1, 2, 2)]
+    assert _sorted(match_stream.load_day_view(table.read())) == want
+
+
 def test_load_day_counts_stream_equals_batch(spark, workdir):
     src = f"{workdir}/rows"
     _write_row_files(src, ROWS)
