@@ -20,6 +20,16 @@ def listed_team_ids(teams: DataFrame) -> DataFrame:
     return teams.select("team_id").where(F.col("team_id").isNotNull()).distinct()
 
 
+def _unlisted(counts: DataFrame, teams: DataFrame) -> DataFrame:
+    """Rows of ``counts`` whose team id is in no team row.
+
+    Spark would move an anti join below the counting, and so shuffle every match side
+    once the team list is too large to broadcast. An outer join stays above it.
+    """
+    listed = listed_team_ids(teams).withColumn("_listed", F.lit(True))
+    return counts.join(listed, "team_id", "left").where(F.col("_listed").isNull()).drop("_listed")
+
+
 def _side_counts(clean: DataFrame) -> DataFrame:
     """Per side team id: sides, distinct matches, first and last season.
 
@@ -110,7 +120,7 @@ def team_id_variants(clean: DataFrame, teams: DataFrame) -> DataFrame:
     """Unmatched side ids that equal a listed id once quotes, spaces and case are ignored."""
     counts = match_sides(clean).groupBy("team_id").agg(F.count(F.lit(1)).alias("appearances"))
     listed = listed_team_ids(teams)
-    unmatched = counts.join(listed, "team_id", "left_anti").withColumn("_key", team_key_norm("team_id"))
+    unmatched = _unlisted(counts, teams).withColumn("_key", team_key_norm("team_id"))
     candidates = listed.select(F.col("team_id").alias("listed_team_id"),
                                team_key_norm("team_id").alias("_key"))
     return (unmatched.join(candidates, "_key")
