@@ -46,7 +46,7 @@ def _side_counts(clean: DataFrame) -> DataFrame:
 
 def unknown_team_references(clean: DataFrame, teams: DataFrame) -> DataFrame:
     """Side team ids that match no team row exactly, with their usage."""
-    return _side_counts(clean).join(listed_team_ids(teams), "team_id", "left_anti")
+    return _unlisted(_side_counts(clean), teams)
 
 
 def duplicate_team_ids(teams: DataFrame) -> DataFrame:
