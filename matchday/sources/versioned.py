@@ -65,33 +65,35 @@ class VersionedTable:
 
 
 class NewestRows:
-    """The newest row of each key, from many small commits.
+    """What is known of each key from a table of changes, one version of it per commit.
 
-    A commit writes only its own rows. Readers merge them with a base, and every
-    ``commits_per_base`` commits the merged rows become the next base. A commit that is
-    repeated reads the same earlier ones and replaces its own files.
+    Every ``commits_per_base`` commits, the newest row of each key is written to a base, so
+    readers need only the base and the changes since. A commit that is repeated reads the
+    same earlier ones and replaces its own files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, commits_per_base: int = 16):
-        self.key, self.commits_per_base = key, commits_per_base
-        self._base = VersionedTable(spark, f"{folder.rstrip('/')}/base")
-        self._changes = VersionedTable(spark, f"{folder.rstrip('/')}/changes")
+    def __init__(self, changes: VersionedTable, folder: str, key: str, order: str, columns: tuple[str, ...],
+                 commits_per_base: int = 16):
+        self.key, self.order, self.columns, self.commits_per_base = key, order, columns, commits_per_base
+        self._base = VersionedTable(changes.spark, f"{folder.rstrip('/')}/base")
+        self._changes = changes
 
-    def read(self, before: int) -> DataFrame | None:
-        """The newest rows of all commits below ``before``; ``None`` if there are none."""
+    def rows(self, before: int) -> DataFrame | None:
+        """The newest row of each key in the commits below ``before``, and maybe older ones;
+        ``None`` if there are none."""
         start = self._base.latest(before)
-        parts = [] if start is None else [self._base.read(start).withColumn("_commit", F.lit(start))]
-        parts += [self._changes.read(v).withColumn("_commit", F.lit(v)) for v in self._changes.versions()
-                  if (start is None or v > start) and v < before]
-        if not parts:
-            return None
-        rows = reduce(DataFrame.unionByName, parts)
-        columns = [c for c in rows.columns if c not in (self.key, "_commit")]
-        return (rows.groupBy(self.key).agg(F.max_by(F.struct(*columns), "_commit").alias("_row"))
+        parts = [] if start is None else [self._base.read(start)]
+        since = [v for v in self._changes.versions() if (start is None or v > start) and v < before]
+        if since:
+            parts.append(self._changes.spark.read.parquet(*[self._changes.path(v) for v in since]))
+        return reduce(DataFrame.unionByName, [p.select(self.key, self.order, *self.columns) for p in parts]) if parts else None
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        """One row for each key: that of the largest ``order``."""
+        return (rows.groupBy(self.key).agg(F.max_by(F.struct(self.order, *self.columns), self.order).alias("_row"))
                 .select(self.key, "_row.*"))
 
-    def write(self, rows: DataFrame, version: int) -> None:
-        """Commit ``version``: one row for each key that is new or has changed."""
-        self._changes.write(rows, version)
+    def committed(self, version: int) -> None:
+        """To be called once the changes of ``version`` are written."""
         if (version + 1) % self.commits_per_base == 0:
-            self._base.write(self.read(version + 1), version)
+            self._base.write(self.newest(self.rows(version + 1)), version)

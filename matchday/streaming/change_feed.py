@@ -6,7 +6,7 @@ file, then line. Each micro-batch compares its rows with the last known version
 same match ids and writes its events to a folder named by the batch id. A batch that is
 replayed after a failure rewrites the same folder, so no event is lost or doubled.
 
-The last versions are kept as a base and one set of changes per batch; see
+The last versions are found in the events themselves; see
 :class:`matchday.sources.versioned.NewestRows`.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.repeats import repeated_keys, standing_alone, with_repeated
 from ..schemas import MATCH_FIELDS
 from ..sources.versioned import NewestRows, VersionedTable
 from .match_stream import _start
@@ -31,20 +32,25 @@ _ORDER = ("loaded_at", "src_file", "line_no")
 def match_changes(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """The events among ``rows``, with the fields of their rows as ``now``.
 
-    ``known`` has ``match_id``, ``now`` and ``version`` of matches seen before. Rows
-    without a match id and repeated headers are skipped.
+    ``known`` has ``match_id``, ``now`` and ``version`` of matches seen before, of which the
+    highest version counts. Rows without a match id and repeated headers are skipped. Only
+    matches with several rows have to be compared; the others are events as they stand.
     """
     usable = rows.where(F.col("match_id").isNotNull() & (F.col("match_id") != "match_id"))
     landed = usable.select("match_id", *_ORDER, F.struct(*_COMPARED).alias("now"))
+    repeated = repeated_keys(landed, "match_id", known=known)
+    first = standing_alone(landed, repeated, "match_id").select(
+        *_ORDER, "match_id", F.lit(1).alias("version"), F.when(F.lit(False), F.col("now")).alias("before"), "now")
     # A file lands as a whole, so what repeats within one can go first. This keeps an id
     # that fills whole files from reaching a single task with all its rows.
     in_file = Window.partitionBy("match_id", "loaded_at", "src_file").orderBy("line_no")
-    landed = (landed.withColumn("before", F.lag("now").over(in_file))
+    landed = (with_repeated(landed, repeated, "match_id").withColumn("before", F.lag("now").over(in_file))
               .where(~F.col("now").eqNullSafe(F.col("before"))).drop("before")
               .withColumn("version", F.lit(None).cast("int")))
     if known is not None:
-        seen = known.join(landed.select("match_id").distinct(), "match_id", "left_semi")
-        landed = landed.unionByName(seen.select("match_id", "now", "version"), allowMissingColumns=True)
+        seen = with_repeated(known, repeated, "match_id").groupBy("match_id").agg(
+            F.max_by("now", "version").alias("now"), F.max("version").alias("version"))
+        landed = landed.unionByName(seen, allowMissingColumns=True)
     # Known versions have no load time, and nulls come first.
     ordered = Window.partitionBy("match_id").orderBy(*_ORDER)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -53,7 +59,7 @@ def match_changes(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
     numbered = (compared.withColumn("is_event", is_event)
                 .withColumn("version", (F.coalesce(F.first("version").over(so_far), F.lit(0))
                                         + F.count(F.when(F.col("is_event"), 1)).over(so_far)).cast("int")))
-    return numbered.where("is_event").select(*_ORDER, "match_id", "version", "before", "now")
+    return numbered.where("is_event").select(*_ORDER, "match_id", "version", "before", "now").unionByName(first)
 
 
 def feed_rows(changes: DataFrame) -> DataFrame:
@@ -76,13 +82,12 @@ def start_match_change_feed(spark: SparkSession, rows: DataFrame, feed_folder: s
     :func:`matchday.streaming.match_stream.match_row_stream` does.
     """
     root = feed_folder.rstrip("/")
-    events, last = VersionedTable(spark, f"{root}/events"), NewestRows(spark, f"{root}/last", "match_id")
+    events = VersionedTable(spark, f"{root}/events")
+    known = NewestRows(events, f"{root}/last", "match_id", "version", ("now",))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        events.write(match_changes(batch, last.read(before=batch_id)), batch_id)
-        newest = events.read(batch_id).groupBy("match_id").agg(
-            F.max_by("now", "version").alias("now"), F.max("version").alias("version"))
-        last.write(newest, batch_id)
+        events.write(match_changes(batch, known.rows(before=batch_id)), batch_id)
+        known.committed(batch_id)
 
     return _start(rows.writeStream.foreachBatch(append), checkpoint_folder, once, processing_time)
 
