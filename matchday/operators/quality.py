@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import is_calendar_date_prefix, kickoff_time, league_norm, team_key_norm
 from ..schemas import MATCH_FIELDS
+from .repeats import repeated_keys, with_repeated
 from .validation import CLEAN_MATCHES_SQL, SIDES_SQL, match_sides
 
 
@@ -82,11 +83,12 @@ def idle_teams(clean: DataFrame, teams: DataFrame) -> DataFrame:
 def repeated_match_rows(raw: DataFrame) -> DataFrame:
     """Raw match records that arrived more than once with identical fields.
 
-    Grouping treats null as equal to null. The distinct-file count is
+    Grouping treats null as equal to null. Records that arrived once are left out before
+    that, so they aren't moved. The distinct-file count is
     planned as a two-level aggregate keyed first by (fields, file), so a
     record re-sent in very many files is spread over many tasks.
     """
-    return (raw.groupBy(*MATCH_FIELDS)
+    return (with_repeated(raw, repeated_keys(raw, *MATCH_FIELDS), *MATCH_FIELDS).groupBy(*MATCH_FIELDS)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.countDistinct("src_file").alias("files"),
                  F.min("loaded_at").alias("first_loaded_at"),
