@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from matchday.operators import quality, repeats
+from matchday.plans import incremental
 from matchday.streaming import change_feed
 from matchday.streaming.match_stream import MATCH_ROW_SCHEMA
 
@@ -20,7 +21,7 @@ def _rows(spark):
     return spark.createDataFrame(rows, MATCH_ROW_SCHEMA)
 
 
-@pytest.mark.parametrize("step", [change_feed.match_changes, quality.repeated_match_rows])
+@pytest.mark.parametrize("step", [change_feed.match_changes, quality.repeated_match_rows, incremental.latest_matches])
 def test_only_repeated_keys_are_grouped(spark, monkeypatch, step):
     rows = _rows(spark)
     few = step(rows)
