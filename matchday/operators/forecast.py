@@ -42,8 +42,8 @@ def season_forecast_backtest(matches: DataFrame, prior: float = PRIOR) -> DataFr
     before = Window.orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
     # One row per season, so a window over all of them is small.
     total = sum(F.col(o) for o in OUTCOMES)
-    shares = (per_season.select("season", *_earlier(before)).where(total > 0)
-              .select("season", *[((F.col(o) + 1) / (total + 3)).alias(f"share_{o}") for o in OUTCOMES]))
+    shares = F.broadcast(per_season.select("season", *_earlier(before)).where(total > 0)
+                         .select("season", *[((F.col(o) + 1) / (total + 3)).alias(f"share_{o}") for o in OUTCOMES]))
 
     def records(team: str) -> DataFrame:
         """How a team's matches on this side ended in earlier seasons, against the shares."""

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from matchday.operators import quality, repeats
+from matchday.operators import forecast, quality, repeats
 from matchday.plans import incremental
 from matchday.streaming import change_feed
 from matchday.streaming.match_stream import MATCH_ROW_SCHEMA
@@ -37,3 +37,10 @@ def test_repeated_keys_count_known_rows_once_they_come_back(spark):
     repeated = repeats.repeated_keys(rows, "match_id", known=known)
     assert [r.match_id for r in repeats.with_repeated(rows, repeated, "match_id").collect()] == ["m3"]
     assert [r.match_id for r in repeats.standing_alone(rows, repeated, "match_id").collect()] == ["m2"]
+
+
+def test_outcome_shares_do_not_move_the_matches(spark):
+    matches = spark.createDataFrame([("m", 2020, "A", "B", 1, 0), ("n", 2021, "A", "B", 1, 0)],
+                                    "match_id string, season int, home_team_id string, away_team_id string, home_score int, away_score int")
+    plan = forecast.season_forecast_backtest(matches)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("strategy=broadcast") == 3
