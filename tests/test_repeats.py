@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from matchday.functions import kickoff_time
 from matchday.operators import forecast, quality, repeats
 from matchday.plans import incremental
 from matchday.streaming import change_feed
@@ -44,3 +45,9 @@ def test_outcome_shares_do_not_move_the_matches(spark):
                                     "match_id string, season int, home_team_id string, away_team_id string, home_score int, away_score int")
     plan = forecast.season_forecast_backtest(matches)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("strategy=broadcast") == 3
+
+
+def test_kickoff_is_a_short_expression(spark):
+    rows = spark.createDataFrame([("2019-12-31T15:00",)], "day_text string")
+    plan = rows.select(kickoff_time("day_text").alias("k"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("day_text") <= 4
